@@ -8,6 +8,7 @@ window instead of a split scan), and serves as a test of it.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -25,11 +26,17 @@ def load_all() -> dict[str, str]:
 
 def _expand(text: str) -> str:
     """Inline shared building blocks: a line ``-- include: NAME`` is replaced
-    by the text of ``_NAME.sql`` (a list of CTEs ending with a comma)."""
+    by the text of ``_NAME.sql`` (a list of CTEs ending with a comma).  Words
+    after the name, ``old->new``, rename the relations the block reads."""
     lines = []
     for line in text.splitlines():
         if line.startswith("-- include: "):
-            lines.append(load("_" + line[len("-- include: "):].strip()).rstrip())
+            name, *renames = line[len("-- include: "):].split()
+            block = load("_" + name).rstrip()
+            for rename in renames:
+                old, new = rename.split("->")
+                block = re.sub(rf"\b(FROM|JOIN) {re.escape(old)}\b", rf"\1 {new}", block)
+            lines.append(block)
         else:
             lines.append(line)
     return "\n".join(lines)
