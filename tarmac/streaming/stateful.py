@@ -1,0 +1,222 @@
+"""Per-key state for the streaming patch fold and change feed.
+
+Spark has no cyclic dataflow, and ``row_number`` is not allowed on a stream,
+so the fold keeps each key's current record in ``applyInPandasWithState``.
+A key's rows of one micro-batch arrive as pandas frames; the function sorts
+them by position and folds them onto the stored state in order.  Most keys
+have a handful of rows per batch, where a plain loop is far cheaper than
+vectorized pandas; a hot key's loop is linear in its rows.
+
+Nullable longs travel as a value and a null flag (``X_v``, ``X_n``), so ids
+never pass through floats; gate times travel as epoch microseconds.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STRING_FIELDS = ["FLA", "LSK", "SAA"]
+LONG_FIELDS = ["KKN", "KNR", "STT"]
+FIELD_ORDER = ["FLA", "KKN", "KNR", "LSK", "SAA", "STT"]
+MUTABLE = ["FLA", "KKN", "LSK", "SAA", "STT"]
+
+_ENCODED = ", ".join(
+    [f"{c} string" if c in STRING_FIELDS else f"{c}_v long, {c}_n boolean" for c in FIELD_ORDER]
+)
+FOLD_STATE = f"has boolean, deleted boolean, last_seq long, skipped long, {_ENCODED}"
+FOLD_OUTPUT = f"kind string, seq long, k long, deleted boolean, outcome string, skipped long, {_ENCODED}"
+CDC_STATE = f"has boolean, deleted boolean, last_seq long, {_ENCODED}"
+CDC_OUTPUT = "k long, seq long, op string, changed array<string>, skipped long"
+
+
+def encode(df: DataFrame) -> DataFrame:
+    """Split nullable longs and instants into value and null flag."""
+    cols = []
+    for c in df.columns:
+        if c in LONG_FIELDS:
+            v = F.unix_micros(F.col(c)) if c == "STT" else F.col(c)
+            cols += [F.coalesce(v, F.lit(0)).cast("long").alias(f"{c}_v"), F.col(c).isNull().alias(f"{c}_n")]
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def decode(c: str) -> Column:
+    value = F.when(~F.col(f"{c}_n"), F.col(f"{c}_v"))
+    return F.timestamp_micros(value) if c == "STT" else value
+
+
+def _field_cols() -> list[str]:
+    out = []
+    for c in FIELD_ORDER:
+        out += [c] if c in STRING_FIELDS else [f"{c}_v", f"{c}_n"]
+    return out
+
+
+def _empty_state() -> dict:
+    row = {"has": False, "deleted": False, "last_seq": None, "skipped": 0}
+    for c in FIELD_ORDER:
+        if c in STRING_FIELDS:
+            row[c] = None
+        else:
+            row[f"{c}_v"], row[f"{c}_n"] = 0, True
+    return row
+
+
+def _load(state: GroupState, schema_cols: list[str]) -> dict:
+    if not state.exists:
+        return _empty_state()
+    return dict(zip(schema_cols, state.get))
+
+
+def _new_rows(pdfs: Iterator[pd.DataFrame], cols: list[str], last_seq) -> tuple[list[tuple], int]:
+    """The batch's rows above the key's last position as tuples of ``cols``
+    (``seq`` first), sorted, repeats removed, with the count skipped."""
+    rows: list[tuple] = []
+    for pdf in pdfs:
+        rows.extend(zip(*[pdf[c].tolist() for c in cols]))
+    total = len(rows)
+    rows.sort(key=lambda r: r[0])
+    kept, last = [], last_seq
+    for r in rows:
+        if last is None or r[0] > last:
+            kept.append(r)
+            last = r[0]
+    return kept, total - len(kept)
+
+
+_FOLD_STATE_COLS = [s.split()[0] for s in FOLD_STATE.split(", ")]
+_FIELD_COLS = _field_cols()
+_EMPTY_VALUES = [_empty_state()[c] for c in _FIELD_COLS]
+_FOLD_OUTPUT_COLS = [s.split()[0] for s in FOLD_OUTPUT.split(", ")]
+_KNR_V, _KNR_N = _FIELD_COLS.index("KNR_v"), _FIELD_COLS.index("KNR_n")
+_LONG_SLOTS = [(_FIELD_COLS.index(f"{c}_v"), _FIELD_COLS.index(f"{c}_n")) for c in MUTABLE if c in LONG_FIELDS]
+_STRING_SLOTS = [_FIELD_COLS.index(c) for c in MUTABLE if c in STRING_FIELDS]
+
+
+def patch_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One key's micro-batch of the merged log: records ('flight', 'tombstone')
+    and valid orders ('order'), folded onto the stored state in position order.
+
+    Emits kind 'row' for every appended history row (incoming records and
+    patched versions or tombstones), kind 'outcome' for every order, and kind
+    'skipped' with the number of rows at or below the key's last position.
+    """
+    st = _load(state, _FOLD_STATE_COLS)
+    k = int(key[0])
+    fcols = _FIELD_COLS
+    rows, skipped = _new_rows(pdfs, ["seq", "kind", *fcols], st["last_seq"])
+    cur = [st[c] for c in fcols]
+    has, deleted = bool(st["has"]), bool(st["deleted"])
+    # ``touched``: an order has met the live record in force.  A stored live
+    # reserved flight has never met one (the first order deletes it), so a
+    # batch always starts untouched.
+    touched = False
+    out = []
+    for r in rows:
+        seq, kind, vals = r[0], r[1], list(r[2:])
+        if kind == "flight" or kind == "tombstone":
+            has, deleted, touched = True, kind == "tombstone", False
+            cur = vals
+            out.append(("row", seq, k, deleted, None, 0, *vals))
+            continue
+        if not has:
+            outcome = "no_flight"
+        elif deleted:
+            outcome = "deleted"
+        elif not cur[_KNR_N] and cur[_KNR_V] == 0:
+            outcome = "deleted" if touched else "sentinel_delete"
+            if outcome == "sentinel_delete":
+                deleted = True
+                out.append(("row", seq, k, True, None, 0, *_EMPTY_VALUES))
+        else:
+            touched = True
+            for i_v, i_n in _LONG_SLOTS:
+                if not vals[i_n]:
+                    cur[i_v], cur[i_n] = vals[i_v], False
+            for i in _STRING_SLOTS:
+                if vals[i] is not None:
+                    cur[i] = vals[i]
+            outcome = "applied"
+            out.append(("row", seq, k, False, None, 0, *cur))
+        out.append(("outcome", seq, k, False, outcome, 0, *_EMPTY_VALUES))
+    if rows:
+        st["last_seq"] = int(rows[-1][0])
+    st["has"], st["deleted"] = has, deleted
+    st.update(zip(fcols, _EMPTY_VALUES if deleted else cur))
+    st["skipped"] = int(st["skipped"]) + skipped
+    state.update(tuple(_clean(st[c]) for c in _FOLD_STATE_COLS))
+    if skipped:
+        out.append(("skipped", st["last_seq"], k, False, None, skipped, *_EMPTY_VALUES))
+    if out:
+        yield pd.DataFrame.from_records(out, columns=_FOLD_OUTPUT_COLS)
+
+
+def _clean(v):
+    if v is None or v is pd.NA:
+        return None
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
+    if isinstance(v, float) and np.isnan(v):
+        return None
+    return v
+
+
+_CDC_STATE_COLS = [s.split()[0] for s in CDC_STATE.split(", ")]
+
+
+def cdc_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One key's micro-batch of history rows: insert, update, delete or
+    redelete against the previous row, and the changed columns."""
+    st = _load(state, _CDC_STATE_COLS)
+    k = int(key[0])
+    fcols = _FIELD_COLS
+    rows, skipped = _new_rows(pdfs, ["seq", "deleted", *fcols], st["last_seq"])
+    prev = {c: st[c] for c in fcols}
+    has, deleted = bool(st["has"]), bool(st["deleted"])
+    out = []
+    for r in rows:
+        seq, is_del, vals = r[0], bool(r[1]), dict(zip(fcols, r[2:]))
+        prev_live = has and not deleted
+        if not is_del and prev_live:
+            out.append((k, seq, "update", [c for c in FIELD_ORDER if _differs(c, vals, prev)], 0))
+        else:
+            out.append((k, seq, "insert" if not is_del else ("delete" if prev_live else "redelete"), [], 0))
+        has, deleted, prev = True, is_del, vals
+    if rows:
+        st["last_seq"] = int(rows[-1][0])
+    st["has"], st["deleted"] = has, deleted
+    st.update(prev)
+    state.update(tuple(_clean(st[c]) for c in _CDC_STATE_COLS))
+    if skipped:
+        out.append((k, st["last_seq"], "skipped", [], skipped))
+    if out:
+        yield pd.DataFrame.from_records(out, columns=["k", "seq", "op", "changed", "skipped"])
+
+
+def _differs(c: str, a: dict, b: dict) -> bool:
+    if c in STRING_FIELDS:
+        return a[c] != b[c]
+    if bool(a[f"{c}_n"]) or bool(b[f"{c}_n"]):
+        return bool(a[f"{c}_n"]) != bool(b[f"{c}_n"])
+    return a[f"{c}_v"] != b[f"{c}_v"]
+
+
+def apply_stateful(df: DataFrame, fn, output: str, state: str) -> DataFrame:
+    """Group by key and fold with ``fn`` in append mode, never timing out.
+
+    The functions of this module are pickled by value, so Python workers need
+    no copy of the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return df.groupBy("k").applyInPandasWithState(fn, output, state, "append", GroupStateTimeout.NoTimeout)
