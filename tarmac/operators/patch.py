@@ -33,6 +33,7 @@ NO_RECORD = "no_flight"
 DELETED = "deleted"
 DELETE_ON_CONTACT = "sentinel_delete"
 APPLIED = "applied"
+RECORD = "record"
 
 
 def merge_patch(order: str | None, state: str, mutable: Sequence[str], keep: Sequence[str]) -> dict[str, Column]:
@@ -56,6 +57,7 @@ def patch_walk(
     seq: str = "seq",
     deleted: str = "deleted",
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    include_records: bool = False,
 ) -> DataFrame:
     """Walk each key's records and orders together in position order.
 
@@ -68,7 +70,9 @@ def patch_walk(
     Returns one row per order with a non-null key: ``seq``, ``key``,
     ``outcome`` and the emitted row's ``deleted`` flag and fields (null unless
     the outcome is ``applied``).  Orders with a null key have outcome
-    ``no_key``.  Copies (a repeated ``seq``) count once.
+    ``no_key``.  Copies (a repeated ``seq``) count once.  With
+    ``include_records`` the changelog's own records (copies removed in the
+    same shuffle) come along with outcome ``record``, as stored.
     """
     mutable = [c for c in fields if c not in keep]
     rec = records.select(key, seq, F.lit(True).alias("__rec"), F.col(deleted).alias("__del"), *fields)
@@ -98,11 +102,17 @@ def patch_walk(
         .when(hit, F.lit(DELETED))
         .otherwise(F.lit(APPLIED))
     )
-    walked = scanned.where(~F.col("__rec")).withColumn("outcome", outcome)
+    rows = scanned if include_records else scanned.where(~F.col("__rec"))
+    walked = rows.withColumn("outcome", F.when(F.col("__rec"), F.lit(RECORD)).otherwise(outcome))
     applied = F.col("outcome") == APPLIED
-    values = {c: F.when(applied, F.col(f"__state.{c}")) for c in keep}
-    values.update({c: F.when(applied, F.col(f"__v_{c}.v")) for c in mutable})
-    emitted_deleted = F.when(applied, F.lit(False)).when(F.col("outcome") == DELETE_ON_CONTACT, F.lit(True))
+    stored = F.col("outcome") == RECORD
+    values = {c: F.when(applied, F.col(f"__state.{c}")).when(stored, F.col(c)) for c in keep}
+    values.update({c: F.when(applied, F.col(f"__v_{c}.v")).when(stored, F.col(c)) for c in mutable})
+    emitted_deleted = (
+        F.when(applied, F.lit(False))
+        .when(F.col("outcome") == DELETE_ON_CONTACT, F.lit(True))
+        .when(stored, F.col("__del"))
+    )
     walked = walked.select(
         seq, key, "outcome", emitted_deleted.alias(deleted), *[values[c].alias(c) for c in fields]
     )
@@ -122,6 +132,13 @@ def emitted(walk: DataFrame, key: str = "k", seq: str = "seq", deleted: str = "d
     return walk.where(F.col("outcome").isin(APPLIED, DELETE_ON_CONTACT)).select(seq, key, deleted, *fields)
 
 
+def folded_log(walk: DataFrame, key: str = "k", seq: str = "seq", deleted: str = "deleted",
+               fields: Sequence[str] = ()) -> DataFrame:
+    """The changelog after the fold, from a walk with ``include_records``:
+    stored records plus every emitted row."""
+    return walk.where(F.col("outcome").isin(RECORD, APPLIED, DELETE_ON_CONTACT)).select(seq, key, deleted, *fields)
+
+
 def apply_patches(
     records: DataFrame,
     orders: DataFrame,
@@ -150,9 +167,9 @@ def preview_patches(
 ) -> DataFrame:
     """Each order applied alone to a fixed snapshot (stream-to-table join).
 
-    No order sees another: this is the join the reference write side performs
-    against a table that has not caught up yet.  Orders whose key is not in
-    the snapshot are dropped.
+    No order sees another, as when orders are joined against a table that has
+    not caught up with earlier orders yet.  Orders whose key is not in the
+    snapshot are dropped.
     """
     mutable = [c for c in fields if c not in keep]
     snap = snapshot.select(key, F.struct(*[F.col(c) for c in fields]).alias("__s"))

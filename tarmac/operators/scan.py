@@ -9,15 +9,18 @@ that holds a third of the log becomes a third of the job in one task.
 prefix scan:
 
 1. Keys with more than ``split_rows`` records are found with one partial
-   aggregate.  Their order range is cut into equal-width pieces of roughly
-   ``split_rows`` records each; every other key stays whole.  The hot-key table
-   has at most ``rows / split_rows`` entries, so adaptive execution broadcasts
-   it once its real size is known and falls back to a shuffle join beyond that.
+   aggregate over the key and order columns.  When there are none, the scan is
+   a single shuffle and window.  Otherwise each hot key's order range is cut
+   into equal-width pieces of roughly ``split_rows`` records; every other key
+   stays whole.  The hot-key table has at most ``rows / split_rows`` entries,
+   so adaptive execution broadcasts it once its real size is known and falls
+   back to a shuffle join beyond that.
 2. One shuffle on ``(key, piece)`` places each piece in one task; a window
    computes the scan inside the piece.
-3. Each piece of a hot key contributes its own last non-null value; a window
-   over the (few) pieces of one key turns these into carries that are joined
-   back and fill in whatever the piece itself had not seen yet.
+3. Each piece of a hot key contributes the scan value at its last row; a
+   window over the (few) pieces of one key turns these into carries that are
+   joined back and fill in whatever the piece itself had not seen yet.  The
+   carries are derived from the windowed pieces, so the shuffle is shared.
 
 The scan functions, "last non-null value" and "maximum", are associative, so
 the two levels give exactly the single-window result.  Wrapping a value in a struct
@@ -96,6 +99,15 @@ def keyed_scan(
     evals = {f"__ks_e{kind}_{n}": e for kind, n, e in specs}
 
     hot = hot_key_pieces(df, by, order, split_rows)
+    if hot.isEmpty():
+        # No key exceeds split_rows: one shuffle by key, one window.
+        whole = df.withColumns(evals).repartition(*by)
+        if dedupe:
+            whole = whole.dropDuplicates([*by, order])
+        w = Window.partitionBy(*by).orderBy(order)
+        out = whole.withColumns({n: _running(kind, f"__ks_e{kind}_{n}", w) for kind, n, _ in specs})
+        return out.drop(*[c for c in out.columns if c.startswith("__ks_")])
+
     pieces = (
         df.withColumns(evals)
         .join(hot, by, "left")
@@ -108,39 +120,27 @@ def keyed_scan(
         pieces = pieces.dropDuplicates([*by, _PIECE, order])
 
     w = Window.partitionBy(*by, _PIECE).orderBy(order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     within = pieces.withColumns(
-        {
-            f"__ks_w{kind}_{n}": (
-                F.max(F.col(f"__ks_e{kind}_{n}")).over(upto)
-                if kind == "m"
-                else F.last(F.col(f"__ks_e{kind}_{n}"), ignorenulls=True).over(upto if kind == "i" else before)
-            )
-            for kind, n, _ in specs
-        }
+        {f"__ks_w{kind}_{n}": _running(kind, f"__ks_e{kind}_{n}", w) for kind, n, _ in specs}
     )
-
+    # What a whole piece contributes: the inclusive scan at its last row.
+    totals = {
+        f"__ks_t{kind}_{n}": (F.col(f"__ks_w{kind}_{n}") if kind != "x" else _running("i", f"__ks_e{kind}_{n}", w))
+        for kind, n, _ in specs
+    }
+    within = within.withColumns(totals)
     summary = (
-        pieces.where("__ks_hot")
+        within.where("__ks_hot")
         .groupBy(*by, _PIECE)
-        .agg(
-            *[
-                (
-                    F.max(F.col(f"__ks_e{kind}_{n}"))
-                    if kind == "m"
-                    else F.max_by(F.col(f"__ks_e{kind}_{n}"), F.when(F.col(f"__ks_e{kind}_{n}").isNotNull(), F.col(order)))
-                ).alias(f"__ks_s{kind}_{n}")
-                for kind, n, _ in specs
-            ]
-        )
+        .agg(F.max_by(F.struct(*[F.col(c) for c in totals]), F.col(order)).alias("__ks_last"))
+        .select(*by, _PIECE, *[F.col(f"__ks_last.{c}").alias(c) for c in totals])
     )
     earlier = Window.partitionBy(*by).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carries = summary.select(
         *by,
         _PIECE,
         *[
-            (F.max(f"__ks_s{kind}_{n}") if kind == "m" else F.last(f"__ks_s{kind}_{n}", ignorenulls=True))
+            (F.max(f"__ks_t{kind}_{n}") if kind == "m" else F.last(f"__ks_t{kind}_{n}", ignorenulls=True))
             .over(earlier)
             .alias(f"__ks_c{kind}_{n}")
             for kind, n, _ in specs
@@ -160,3 +160,12 @@ def keyed_scan(
     )
     helper = [c for c in out.columns if c.startswith("__ks_")]
     return out.drop(*helper)
+
+
+def _running(kind: str, column: str, w) -> Column:
+    """Running value of ``column``: 'i' last non-null so far, 'x' last non-null
+    before the row, 'm' maximum so far."""
+    if kind == "m":
+        return F.max(F.col(column)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if kind == "i" else -1)
+    return F.last(F.col(column), ignorenulls=True).over(frame)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.changelog import distinct_records, latest_by_key
-from tarmac.operators.patch import APPLIED, DELETE_ON_CONTACT, emitted, patch_walk, preview_patches
+from tarmac.operators.patch import APPLIED, DELETE_ON_CONTACT, emitted, folded_log, patch_walk, preview_patches
 from tarmac.operators.scan import DEFAULT_SPLIT_ROWS
 from tarmac.operators.validate import first_failure, rejected, validate
 from tarmac.plans.schema import FIELDS, HISTORY_COLUMNS, IMMUTABLE, order_rules, reserved_flight
@@ -29,7 +29,8 @@ def flight_records(flights: DataFrame) -> DataFrame:
     return distinct_records(flights).select(*HISTORY_COLUMNS)
 
 
-def order_walk(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def order_walk(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
+               include_records: bool = False) -> DataFrame:
     """The patch walk over raw orders: per distinct order its outcome and emitted row.
 
     Validation is a filter in front of the walk; rejected orders never meet
@@ -44,6 +45,7 @@ def order_walk(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_
         IMMUTABLE,
         reserved_flight,
         split_rows=split_rows,
+        include_records=include_records,
     )
 
 
@@ -53,8 +55,12 @@ def applied_orders(flights: DataFrame, orders: DataFrame, split_rows: int = DEFA
 
 
 def flight_history(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
-    """The flight log after the patch job: stored records plus every emitted row."""
-    return flight_records(flights).unionByName(applied_orders(flights, orders, split_rows))
+    """The flight log after the patch job: stored records plus every emitted row.
+
+    The stored records come out of the walk's own shuffle, copies removed, so
+    the history costs one exchange.
+    """
+    return folded_log(order_walk(flights, orders, split_rows, include_records=True), fields=FIELDS)
 
 
 def order_outcomes(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
