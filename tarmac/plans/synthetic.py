@@ -42,20 +42,23 @@ def sample_rounds(candidates: DataFrame, n: int = 1000, seed: int = 0, key: str
 
     Every round draws each candidate independently with probability ``rate``;
     the round that reaches ``n`` is kept whole.  At most ``max_rounds`` rounds,
-    and none without candidates.  Rounds are generated in batches sized from
-    the candidate count; the per-round counts (at most ``max_rounds`` rows) are
-    the only data that meet in one task.
+    and none without candidates.  The number of rounds generated starts from
+    the expected count and doubles while short, so the work is about
+    ``candidates x needed rounds``; the per-round counts (at most
+    ``max_rounds`` rows) are the only data that meet in one task.
     """
     count = candidates.count()
     if count == 0 or n <= 0:
         return candidates.select(F.lit(0).cast("int").alias("round"), key).limit(0)
-    rounds = min(max_rounds, math.ceil(2 * n / (rate * count)) + 20)
+    # Expected rounds plus one; doubled while the draws fall short.  Earlier
+    # rounds never change, so extending only adds rounds.
+    rounds = min(max_rounds, math.ceil(n / (rate * count)) + 1)
     while True:
         draws = _draws(candidates, key, rounds, seed, rate)
         reached = draws.count() >= n
         if reached or rounds >= max_rounds:
             break
-        rounds = min(max_rounds, rounds * 4)
+        rounds = min(max_rounds, rounds * 2)
     if not reached:
         return draws
     return draws.where(F.col("round") <= _cutoff(draws, n))

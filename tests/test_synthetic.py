@@ -50,3 +50,16 @@ def test_generated_orders(spark):
         assert within(len(values), 0.10)
         assert all(2 <= len(v) <= 4 and v.isalpha() and v.islower() for v in values)
     assert within(sum(o.STT is not None for o in orders), 0.10)
+
+
+def test_generated_flights(spark):
+    clock = F.lit("2026-03-01T06:00:00Z").cast("timestamp")
+    a = synthetic.generate_flights(spark, 2000, fleet=2, seed=5, clock=clock)
+    rows = a.collect()
+    assert sorted(r.KNR for r in rows) == list(range(1, 2001))
+    assert all(r.k == r.KNR and not r.deleted for r in rows)
+    assert {r.KKN for r in rows} == {0, 1}
+    assert {r.LSK for r in rows} == {"S", "L"}
+    assert all(len(r.FLA) == 3 and r.FLA.isalpha() and r.FLA.islower() for r in rows)
+    b = synthetic.generate_flights(spark, 2000, fleet=2, seed=5, clock=clock).repartition(5)
+    assert sorted(map(tuple, b.collect())) == sorted(map(tuple, rows))
