@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.compare import any_differs, changed_columns
-from tarmac.functions.time import to_epoch_micros
 from tarmac.operators.changelog import compact, latest_by_key, latest_by_offset, live_keys, rekey, up_to
 from tarmac.operators.scan import DEFAULT_SPLIT_ROWS, keyed_scan
 from tarmac.operators.views import answer_requests, lookup, lookup_any, one_sided, pair_history, pair_latest
@@ -204,6 +203,3 @@ def stale_pairs(pairs: DataFrame, current: DataFrame) -> DataFrame:
     )
     return out.where(~F.col("landing_current") | ~F.col("departure_current"))
 
-
-def with_epoch(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, to_epoch_micros(column))

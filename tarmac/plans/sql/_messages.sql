@@ -26,7 +26,7 @@ typed AS (
       OR (p_stt AND t_stt NOT IN ('BIGINT', 'UBIGINT')) AS bad_type,
     json_extract_string(obj, '$.FLA') AS FLA, TRY_CAST(json_extract(obj, '$.KKN') AS BIGINT) AS KKN,
     TRY_CAST(json_extract(obj, '$.KNR') AS BIGINT) AS KNR, json_extract_string(obj, '$.LSK') AS LSK,
-    json_extract_string(obj, '$.SAA') AS SAA, make_timestamp(TRY_CAST(json_extract(obj, '$.STT') AS BIGINT)) AS STT
+    json_extract_string(obj, '$.SAA') AS SAA, TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(TRY_CAST(json_extract(obj, '$.STT') AS BIGINT)) AS STT
   FROM v
 ),
 judged AS (

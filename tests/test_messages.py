@@ -42,3 +42,17 @@ def test_reasons_and_typed_rows(spark):
     orders = {r.msg_id: r for r in ingest.conform_order_messages(df).where("reason IS NULL").collect()}
     assert set(orders) == {14, 16}
     assert orders[14].SAA == "DEP" and orders[16].LSK is None
+
+
+def test_conform_columns_fits_rows_by_name(spark):
+    from tarmac.plans.schema import FLIGHT_LOG_SCHEMA, REQUIRED
+    from tarmac.sources.conform import conform_columns
+
+    # Made-up typed rows: one complete, one missing a required field, one with an extra column.
+    df = spark.createDataFrame(
+        [(1, 5, False, "PAX", "12", "L", "SCH", "x"), (2, 6, False, None, "13", "S", "SCH", "y")],
+        "seq long, k long, deleted boolean, FLA string, KNR string, LSK string, SAA string, GATE string",
+    )
+    out = conform_columns(df, FLIGHT_LOG_SCHEMA, [c for c in REQUIRED if c != "STT"]).collect()
+    assert [r.reason for r in out] == [None, "missing"]
+    assert out[0].KNR == 12 and out[0].KKN is None and "GATE" not in out[0].asDict()
