@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.operators.changelog import distinct_records
 from tarmac.plans.schema import DIRECTIONS, FIELDS, LANDING, DEPARTURE, REQUIRED, RESERVED_KNR
 
-RELATIVE_ERROR = 0.01
+# HyperLogLog++ relative standard deviation: 2% error is four deviations.
+RELATIVE_ERROR = 0.005
 
 
 def envelope_violations(flights: DataFrame, orders: DataFrame) -> DataFrame:
