@@ -383,3 +383,21 @@ def generate_orders(spark: SparkSession, folder: str, n: int = 1000, seed: int =
     base = t.flights.select("seq").unionByName(t.flight_orders.select("seq")).select(F.max("seq")).scalar()
     orders = synthetic.generate_orders(sample, base, seed, F.lit(clock).cast("timestamp"))
     return _append(spark, "order_log", orders)
+
+
+def generate_flights(spark: SparkSession, folder: str, seed: int = 0, clock: str = GENERATOR_CLOCK) -> DataFrame:
+    """A synthetic flight log sized like the stored one, for load tests.
+
+    As many live flights as the stored log has distinct keys, on a fleet as
+    large as its distinct aircraft, with positions above every stored one.
+    Written as a new log.
+    """
+    t = open_tables(spark, folder)
+    sizes = t.flights.agg(
+        F.countDistinct("k").alias("n"), F.countDistinct("KKN").alias("fleet"), F.max("seq").alias("top")
+    ).first()
+    top = max(sizes.top or 0, t.flight_orders.agg(F.max("seq")).first()[0] or 0)
+    flights = synthetic.generate_flights(spark, int(sizes.n), max(1, int(sizes.fleet)), seed,
+                                         F.lit(clock).cast("timestamp"), first_seq=top + 1)
+    return _append(spark, "generated_flight_log", flights)
+
