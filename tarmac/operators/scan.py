@@ -17,10 +17,10 @@ prefix scan:
    back to a shuffle join beyond that.
 2. One shuffle on ``(key, piece)`` places each piece in one task; a window
    computes the scan inside the piece.
-3. Each piece of a hot key contributes the scan value at its last row; a
+3. Each piece of a hot key contributes its own last non-null value (or
+   maximum), a partial aggregate that shuffles one row per piece and task; a
    window over the (few) pieces of one key turns these into carries that are
-   joined back and fill in whatever the piece itself had not seen yet.  The
-   carries are derived from the windowed pieces, so the shuffle is shared.
+   joined back and fill in whatever the piece itself had not seen yet.
 
 The scan functions, "last non-null value" and "maximum", are associative, so
 the two levels give exactly the single-window result.  Wrapping a value in a struct
@@ -98,8 +98,11 @@ def keyed_scan(
     )
     evals = {f"__ks_e{kind}_{n}": e for kind, n, e in specs}
 
-    hot = hot_key_pieces(df, by, order, split_rows)
+    # At most rows / split_rows entries: cached once for the test below and
+    # both joins that read it.
+    hot = hot_key_pieces(df, by, order, split_rows).cache()
     if hot.isEmpty():
+        hot.unpersist()
         # No key exceeds split_rows: one shuffle by key, one window.
         whole = df.withColumns(evals).repartition(*by)
         if dedupe:
@@ -108,14 +111,14 @@ def keyed_scan(
         out = whole.withColumns({n: _running(kind, f"__ks_e{kind}_{n}", w) for kind, n, _ in specs})
         return out.drop(*[c for c in out.columns if c.startswith("__ks_")])
 
-    pieces = (
+    staged = (
         df.withColumns(evals)
         .join(hot, by, "left")
         .withColumn("__ks_hot", F.col("__ks_width").isNotNull())
         .withColumn(_PIECE, F.expr(f"coalesce((`{order}` - __ks_lo) div __ks_width, 0)"))
         .drop("__ks_lo", "__ks_width")
-        .repartition(*by, _PIECE)
     )
+    pieces = staged.repartition(*by, _PIECE)
     if dedupe:
         pieces = pieces.dropDuplicates([*by, _PIECE, order])
 
@@ -123,17 +126,25 @@ def keyed_scan(
     within = pieces.withColumns(
         {f"__ks_w{kind}_{n}": _running(kind, f"__ks_e{kind}_{n}", w) for kind, n, _ in specs}
     )
-    # What a whole piece contributes: the inclusive scan at its last row.
-    totals = {
-        f"__ks_t{kind}_{n}": (F.col(f"__ks_w{kind}_{n}") if kind != "x" else _running("i", f"__ks_e{kind}_{n}", w))
-        for kind, n, _ in specs
-    }
-    within = within.withColumns(totals)
+    # What a whole piece of a hot key contributes: its last non-null value (or
+    # maximum).  An aggregate of the rows before the repartition, computed
+    # partially in every map task, so only one row per piece and task is
+    # shuffled; copies do not change it.
     summary = (
-        within.where("__ks_hot")
+        staged.where("__ks_hot")
         .groupBy(*by, _PIECE)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in totals]), F.col(order)).alias("__ks_last"))
-        .select(*by, _PIECE, *[F.col(f"__ks_last.{c}").alias(c) for c in totals])
+        .agg(
+            *[
+                (
+                    F.max(F.col(f"__ks_e{kind}_{n}"))
+                    if kind == "m"
+                    else F.max_by(
+                        F.col(f"__ks_e{kind}_{n}"), F.when(F.col(f"__ks_e{kind}_{n}").isNotNull(), F.col(order))
+                    )
+                ).alias(f"__ks_t{kind}_{n}")
+                for kind, n, _ in specs
+            ]
+        )
     )
     earlier = Window.partitionBy(*by).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
     carries = summary.select(
