@@ -29,7 +29,7 @@ typed AS (
     json_extract_string(obj, '$.SAA') AS SAA, TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_microseconds(TRY_CAST(json_extract(obj, '$.STT') AS BIGINT)) AS STT
   FROM v
 ),
-judged AS (
+classified AS (
   SELECT *, CASE
     WHEN topic IS NULL OR topic NOT IN ('flights', 'flight_orders') THEN 'topic'
     WHEN k IS NULL THEN 'key'

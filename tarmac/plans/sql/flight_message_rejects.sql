@@ -1,4 +1,4 @@
 WITH
 -- include: messages
 x AS (SELECT 1)
-SELECT msg_id, topic, reason FROM judged WHERE reason IS NOT NULL
+SELECT msg_id, topic, reason FROM classified WHERE reason IS NOT NULL

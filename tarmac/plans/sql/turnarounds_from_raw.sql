@@ -6,13 +6,13 @@ ext_flights AS (
   SELECT seq, k, deleted, FLA, KKN, KNR, LSK, SAA, STT FROM flights
   UNION ALL
   SELECT (SELECT b FROM base) + (msg_id - (SELECT f FROM first)) + 1, k, payload IS NULL, FLA, KKN, KNR, LSK, SAA, STT
-  FROM judged WHERE reason IS NULL AND topic = 'flights'
+  FROM classified WHERE reason IS NULL AND topic = 'flights'
 ),
 ext_orders AS (
   SELECT seq, k, log_ts, FLA, KKN, KNR, LSK, SAA, STT FROM flight_orders
   UNION ALL
   SELECT (SELECT b FROM base) + (msg_id - (SELECT f FROM first)) + 1, k, NULL::TIMESTAMPTZ, FLA, KKN, KNR, LSK, SAA, STT
-  FROM judged WHERE reason IS NULL AND topic = 'flight_orders'
+  FROM classified WHERE reason IS NULL AND topic = 'flight_orders'
 ),
 -- include: history flights->ext_flights flight_orders->ext_orders
 -- include: pairs
