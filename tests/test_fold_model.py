@@ -107,3 +107,22 @@ def test_views_equal_sequential_model(spark, seed, split_rows):
 def test_epoch_column_is_exact(spark):
     df = spark.createDataFrame([(T0 + dt.timedelta(microseconds=7),)], "t timestamp")
     assert df.select(to_epoch_micros("t")).first()[0] == ts(T0) + 7
+
+
+def test_partitioning_changes_nothing(spark):
+    rng = random.Random(9)
+    flights, orders = random_logs(rng, 60, 200, keys=6)
+    f, o = frames(spark, flights, orders)
+    cols = ["seq", "k", "deleted", *model.FIELDS]
+
+    def run(fl, od, split_rows):
+        hist = ws.flight_history(fl, od, split_rows=split_rows)
+        return (
+            as_rows([r.asDict() for r in hist.collect()], cols),
+            sorted(map(tuple, ws.order_outcomes(fl, od, split_rows=split_rows).collect()), key=repr),
+            sorted(map(tuple, rs.turnarounds(hist).collect()), key=repr),
+        )
+
+    base = run(f.coalesce(1), o.coalesce(1), 2_000_000)
+    assert run(f.repartition(7), o.repartition(5), 2_000_000) == base
+    assert run(f.repartition(3, "KKN"), o.repartition(11), 6) == base
