@@ -7,8 +7,11 @@ them by position and folds them onto the stored state in order.  Most keys
 have a handful of rows per batch, where a plain loop is far cheaper than
 vectorized pandas; a hot key's loop is linear in its rows.
 
-Nullable longs travel as a value and a null flag (``X_v``, ``X_n``), so ids
-never pass through floats; gate times travel as epoch microseconds.
+Rows cross into Python packed into few columns, since every column costs
+conversion work per group: a ``tag`` integer carries the row kind, the
+tombstone flag and the null flags of the long fields; longs travel as values
+(0 where null) so ids never pass through floats; gate times travel as epoch
+microseconds.  The state is a plain tuple and keeps nulls as ``None``.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -26,63 +28,96 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 STRING_FIELDS = ["FLA", "LSK", "SAA"]
 LONG_FIELDS = ["KKN", "KNR", "STT"]
 FIELD_ORDER = ["FLA", "KKN", "KNR", "LSK", "SAA", "STT"]
-MUTABLE = ["FLA", "KKN", "LSK", "SAA", "STT"]
-
-_ENCODED = ", ".join(
-    [f"{c} string" if c in STRING_FIELDS else f"{c}_v long, {c}_n boolean" for c in FIELD_ORDER]
-)
-FOLD_STATE = f"has boolean, deleted boolean, last_seq long, skipped long, {_ENCODED}"
-FOLD_OUTPUT = f"kind string, seq long, k long, deleted boolean, outcome string, skipped long, {_ENCODED}"
-CDC_STATE = f"has boolean, deleted boolean, last_seq long, {_ENCODED}"
+# Packed order of the fields: strings, then longs.
+PACKED = [*STRING_FIELDS, *LONG_FIELDS]
+
+# Bits of ``tag``: the kind in bits 0-1, then null flags and the tombstone flag.
+KIND_MASK = 3
+INPUT_KINDS = {"flight": 0, "tombstone": 1, "order": 2}
+OUT_ROW, OUT_OUTCOME, OUT_SKIPPED = 0, 1, 2
+NULL_BIT = {"KKN": 4, "KNR": 8, "STT": 16}
+DELETED_BIT = 32
+
+_PAYLOAD = "FLA string, LSK string, SAA string, KKN_v long, KNR_v long, STT_v long"
+_STATE_FIELDS = "FLA string, LSK string, SAA string, KKN long, KNR long, STT long"
+FOLD_STATE = f"has boolean, deleted boolean, last_seq long, skipped long, {_STATE_FIELDS}"
+FOLD_OUTPUT = f"k long, seq long, tag long, outcome string, n long, {_PAYLOAD}"
+CDC_STATE = f"has boolean, deleted boolean, last_seq long, {_STATE_FIELDS}"
 CDC_OUTPUT = "k long, seq long, op string, changed array<string>, skipped long"
+INPUT_COLUMNS = ["seq", "tag", *STRING_FIELDS, *[f"{c}_v" for c in LONG_FIELDS]]
 
+_EMPTY = (None,) * len(PACKED)
+_IDX = {c: i for i, c in enumerate(PACKED)}
+_KNR = _IDX["KNR"]
+_MUTABLE_SLOTS = [_IDX[c] for c in FIELD_ORDER if c != "KNR"]
 
-def encode(df: DataFrame) -> DataFrame:
-    """Split nullable longs and instants into value and null flag."""
-    cols = []
-    for c in df.columns:
-        if c in LONG_FIELDS:
-            v = F.unix_micros(F.col(c)) if c == "STT" else F.col(c)
-            cols += [F.coalesce(v, F.lit(0)).cast("long").alias(f"{c}_v"), F.col(c).isNull().alias(f"{c}_n")]
-        else:
-            cols.append(F.col(c))
-    return df.select(*cols)
+
+def encode(df: DataFrame, kind: Column) -> DataFrame:
+    """Pack a log into the fold's input columns; ``kind`` gives the row kind code."""
+    tag = kind.cast("long")
+    for c, bit in NULL_BIT.items():
+        tag = tag + F.when(F.col(c).isNull(), F.lit(bit)).otherwise(F.lit(0))
+    longs = []
+    for c in LONG_FIELDS:
+        v = F.unix_micros(F.col(c)) if c == "STT" else F.col(c)
+        longs.append(F.coalesce(v, F.lit(0)).cast("long").alias(f"{c}_v"))
+    return df.select("k", "seq", tag.alias("tag"), *STRING_FIELDS, *longs)
+
+
+def merged_kind() -> Column:
+    """Kind code of a merged-log row (``kind`` column: flight, tombstone, order)."""
+    expr = None
+    for name, code in INPUT_KINDS.items():
+        cond = F.col("kind") == F.lit(name)
+        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
+    return expr
+
+
+def history_kind() -> Column:
+    """Kind code of a history row: flight or tombstone."""
+    return F.when(F.col("deleted"), F.lit(INPUT_KINDS["tombstone"])).otherwise(F.lit(INPUT_KINDS["flight"]))
 
 
-def decode(c: str) -> Column:
-    value = F.when(~F.col(f"{c}_n"), F.col(f"{c}_v"))
+def _bit(bit: int) -> Column:
+    return F.col("tag").bitwiseAND(F.lit(bit)) != 0
+
+
+def decode_field(c: str) -> Column:
+    """An unpacked field of fold output."""
+    if c in STRING_FIELDS:
+        return F.col(c)
+    value = F.when(~_bit(NULL_BIT[c]), F.col(f"{c}_v"))
     return F.timestamp_micros(value) if c == "STT" else value
 
 
-def _field_cols() -> list[str]:
-    out = []
-    for c in FIELD_ORDER:
-        out += [c] if c in STRING_FIELDS else [f"{c}_v", f"{c}_n"]
-    return out
+def emitted_rows(folded: DataFrame) -> DataFrame:
+    """The history rows in fold output: incoming records and emitted versions."""
+    rows = folded.where(F.col("tag").bitwiseAND(F.lit(KIND_MASK)) == OUT_ROW)
+    return rows.select("seq", "k", _bit(DELETED_BIT).alias("deleted"),
+                       *[decode_field(c).alias(c) for c in FIELD_ORDER])
 
 
-def _empty_state() -> dict:
-    row = {"has": False, "deleted": False, "last_seq": None, "skipped": 0}
-    for c in FIELD_ORDER:
-        if c in STRING_FIELDS:
-            row[c] = None
-        else:
-            row[f"{c}_v"], row[f"{c}_n"] = 0, True
-    return row
+def outcomes(folded: DataFrame) -> DataFrame:
+    """Per folded order: its outcome."""
+    return folded.where(F.col("tag").bitwiseAND(F.lit(KIND_MASK)) == OUT_OUTCOME).select("seq", "k", "outcome")
 
 
-def _load(state: GroupState, schema_cols: list[str]) -> dict:
-    if not state.exists:
-        return _empty_state()
-    return dict(zip(schema_cols, state.get))
+def skips(folded: DataFrame) -> DataFrame:
+    """Per key and batch: the number of rows at or below the key's last position."""
+    return folded.where(F.col("tag").bitwiseAND(F.lit(KIND_MASK)) == OUT_SKIPPED).select(
+        "k", "seq", F.col("n").alias("skipped")
+    )
 
 
-def _new_rows(pdfs: Iterator[pd.DataFrame], cols: list[str], last_seq) -> tuple[list[tuple], int]:
-    """The batch's rows above the key's last position as tuples of ``cols``
-    (``seq`` first), sorted, repeats removed, with the count skipped."""
-    rows: list[tuple] = []
+def _rows(pdfs: Iterator[pd.DataFrame], last_seq) -> tuple[list[tuple], int]:
+    """The batch's rows above the key's last position as ``(seq, tag, fields)``,
+    sorted, repeats removed, with the count skipped."""
+    rows = []
     for pdf in pdfs:
-        rows.extend(zip(*[pdf[c].tolist() for c in cols]))
+        cols = [pdf[c].tolist() for c in INPUT_COLUMNS]
+        for seq, tag, fla, lsk, saa, kkn, knr, stt in zip(*cols):
+            rows.append((seq, tag, (fla, lsk, saa, None if tag & 4 else kkn, None if tag & 8 else knr,
+                                    None if tag & 16 else stt)))
     total = len(rows)
     rows.sort(key=lambda r: r[0])
     kept, last = [], last_seq
@@ -93,125 +128,107 @@ def _new_rows(pdfs: Iterator[pd.DataFrame], cols: list[str], last_seq) -> tuple[
     return kept, total - len(kept)
 
 
-_FOLD_STATE_COLS = [s.split()[0] for s in FOLD_STATE.split(", ")]
-_FIELD_COLS = _field_cols()
-_EMPTY_VALUES = [_empty_state()[c] for c in _FIELD_COLS]
+def _packed(k: int, seq: int, kind: int, outcome, n: int, fields: tuple, deleted: bool = False) -> tuple:
+    tag = kind | (DELETED_BIT if deleted else 0)
+    longs = []
+    for c in LONG_FIELDS:
+        v = fields[_IDX[c]]
+        if v is None:
+            tag |= NULL_BIT[c]
+            v = 0
+        longs.append(v)
+    return (k, seq, tag, outcome, n, fields[0], fields[1], fields[2], *longs)
+
+
 _FOLD_OUTPUT_COLS = [s.split()[0] for s in FOLD_OUTPUT.split(", ")]
-_KNR_V, _KNR_N = _FIELD_COLS.index("KNR_v"), _FIELD_COLS.index("KNR_n")
-_LONG_SLOTS = [(_FIELD_COLS.index(f"{c}_v"), _FIELD_COLS.index(f"{c}_n")) for c in MUTABLE if c in LONG_FIELDS]
-_STRING_SLOTS = [_FIELD_COLS.index(c) for c in MUTABLE if c in STRING_FIELDS]
 
 
 def patch_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One key's micro-batch of the merged log: records ('flight', 'tombstone')
-    and valid orders ('order'), folded onto the stored state in position order.
+    """One key's micro-batch of the merged log (flight records, tombstones and
+    valid orders), folded onto the stored state in position order.
 
-    Emits kind 'row' for every appended history row (incoming records and
-    patched versions or tombstones), kind 'outcome' for every order, and kind
-    'skipped' with the number of rows at or below the key's last position.
+    Emits a row for every appended history row (incoming records and patched
+    versions or tombstones), an outcome for every order, and the number of
+    rows at or below the key's last position, which are skipped.
     """
-    st = _load(state, _FOLD_STATE_COLS)
+    if state.exists:
+        has, deleted, last_seq, skipped_before, *cur = state.get
+        cur = tuple(cur)
+    else:
+        has, deleted, last_seq, skipped_before, cur = False, False, None, 0, _EMPTY
     k = int(key[0])
-    fcols = _FIELD_COLS
-    rows, skipped = _new_rows(pdfs, ["seq", "kind", *fcols], st["last_seq"])
-    cur = [st[c] for c in fcols]
-    has, deleted = bool(st["has"]), bool(st["deleted"])
+    rows, skipped = _rows(pdfs, last_seq)
     # ``touched``: an order has met the live record in force.  A stored live
     # reserved flight has never met one (the first order deletes it), so a
     # batch always starts untouched.
     touched = False
     out = []
-    for r in rows:
-        seq, kind, vals = r[0], r[1], list(r[2:])
-        if kind == "flight" or kind == "tombstone":
-            has, deleted, touched = True, kind == "tombstone", False
+    for seq, tag, vals in rows:
+        kind = tag & KIND_MASK
+        if kind != INPUT_KINDS["order"]:
+            has, deleted, touched = True, kind == INPUT_KINDS["tombstone"], False
             cur = vals
-            out.append(("row", seq, k, deleted, None, 0, *vals))
+            out.append(_packed(k, seq, OUT_ROW, None, 0, vals, deleted))
             continue
         if not has:
             outcome = "no_flight"
         elif deleted:
             outcome = "deleted"
-        elif not cur[_KNR_N] and cur[_KNR_V] == 0:
+        elif cur[_KNR] == 0:
             outcome = "deleted" if touched else "sentinel_delete"
             if outcome == "sentinel_delete":
                 deleted = True
-                out.append(("row", seq, k, True, None, 0, *_EMPTY_VALUES))
+                out.append(_packed(k, seq, OUT_ROW, None, 0, _EMPTY, True))
         else:
             touched = True
-            for i_v, i_n in _LONG_SLOTS:
-                if not vals[i_n]:
-                    cur[i_v], cur[i_n] = vals[i_v], False
-            for i in _STRING_SLOTS:
+            new = list(cur)
+            for i in _MUTABLE_SLOTS:
                 if vals[i] is not None:
-                    cur[i] = vals[i]
+                    new[i] = vals[i]
+            cur = tuple(new)
             outcome = "applied"
-            out.append(("row", seq, k, False, None, 0, *cur))
-        out.append(("outcome", seq, k, False, outcome, 0, *_EMPTY_VALUES))
+            out.append(_packed(k, seq, OUT_ROW, None, 0, cur))
+        out.append(_packed(k, seq, OUT_OUTCOME, outcome, 0, _EMPTY))
     if rows:
-        st["last_seq"] = int(rows[-1][0])
-    st["has"], st["deleted"] = has, deleted
-    st.update(zip(fcols, _EMPTY_VALUES if deleted else cur))
-    st["skipped"] = int(st["skipped"]) + skipped
-    state.update(tuple(_clean(st[c]) for c in _FOLD_STATE_COLS))
+        last_seq = int(rows[-1][0])
+    if deleted:
+        cur = _EMPTY
+    state.update((has, deleted, last_seq, int(skipped_before) + skipped, *cur))
     if skipped:
-        out.append(("skipped", st["last_seq"], k, False, None, skipped, *_EMPTY_VALUES))
+        out.append(_packed(k, last_seq, OUT_SKIPPED, None, skipped, _EMPTY))
     if out:
         yield pd.DataFrame.from_records(out, columns=_FOLD_OUTPUT_COLS)
 
 
-def _clean(v):
-    if v is None or v is pd.NA:
-        return None
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (np.bool_,)):
-        return bool(v)
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    return v
-
-
-_CDC_STATE_COLS = [s.split()[0] for s in CDC_STATE.split(", ")]
-
-
 def cdc_fold(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """One key's micro-batch of history rows: insert, update, delete or
     redelete against the previous row, and the changed columns."""
-    st = _load(state, _CDC_STATE_COLS)
+    if state.exists:
+        has, deleted, last_seq, *prev = state.get
+        prev = tuple(prev)
+    else:
+        has, deleted, last_seq, prev = False, False, None, _EMPTY
     k = int(key[0])
-    fcols = _FIELD_COLS
-    rows, skipped = _new_rows(pdfs, ["seq", "deleted", *fcols], st["last_seq"])
-    prev = {c: st[c] for c in fcols}
-    has, deleted = bool(st["has"]), bool(st["deleted"])
+    rows, skipped = _rows(pdfs, last_seq)
     out = []
-    for r in rows:
-        seq, is_del, vals = r[0], bool(r[1]), dict(zip(fcols, r[2:]))
+    for seq, tag, vals in rows:
+        is_del = (tag & KIND_MASK) == INPUT_KINDS["tombstone"]
         prev_live = has and not deleted
         if not is_del and prev_live:
-            out.append((k, seq, "update", [c for c in FIELD_ORDER if _differs(c, vals, prev)], 0))
+            changed = [c for c in FIELD_ORDER if vals[_IDX[c]] != prev[_IDX[c]]]
+            out.append((k, seq, "update", changed, 0))
         else:
             out.append((k, seq, "insert" if not is_del else ("delete" if prev_live else "redelete"), [], 0))
         has, deleted, prev = True, is_del, vals
     if rows:
-        st["last_seq"] = int(rows[-1][0])
-    st["has"], st["deleted"] = has, deleted
-    st.update(prev)
-    state.update(tuple(_clean(st[c]) for c in _CDC_STATE_COLS))
+        last_seq = int(rows[-1][0])
+    state.update((has, deleted, last_seq, *prev))
     if skipped:
-        out.append((k, st["last_seq"], "skipped", [], skipped))
+        out.append((k, last_seq, "skipped", [], skipped))
     if out:
         yield pd.DataFrame.from_records(out, columns=["k", "seq", "op", "changed", "skipped"])
 
 
-def _differs(c: str, a: dict, b: dict) -> bool:
-    if c in STRING_FIELDS:
-        return a[c] != b[c]
-    if bool(a[f"{c}_n"]) or bool(b[f"{c}_n"]):
-        return bool(a[f"{c}_n"]) != bool(b[f"{c}_n"])
-    return a[f"{c}_v"] != b[f"{c}_v"]
-
-
 def apply_stateful(df: DataFrame, fn, output: str, state: str) -> DataFrame:
     """Group by key and fold with ``fn`` in append mode, never timing out.
 

@@ -47,19 +47,17 @@ def test_stream_fold_equals_batch_with_repeats(spark, seed):
     repeats = sum(len(c) for c in redelivered) - sum(len(c) for c in chunks)
 
     def build(stream):
-        keyed = stateful.encode(stream.where(F.col("k").isNotNull()))
+        keyed = stateful.encode(stream.where(F.col("k").isNotNull()), stateful.merged_kind())
         return stateful.apply_stateful(keyed, stateful.patch_fold, stateful.FOLD_OUTPUT, stateful.FOLD_STATE)
 
     out = run_increments(spark, merged.schema, redelivered, build, "append")
-    rows = out.where(F.col("kind") == "row").select(
-        "seq", "k", "deleted", *[stateful.decode(c).alias(c) if c in stateful.LONG_FIELDS else F.col(c)
-                                 for c in model.FIELDS])
+    rows = stateful.emitted_rows(out)
     cols = ["seq", "k", "deleted", *model.FIELDS]
     assert as_rows([r.asDict() for r in rows.collect()], cols) == as_rows(model.history(flights, orders), cols)
-    outcomes = {r.seq: r.outcome for r in out.where(F.col("kind") == "outcome").collect()}
+    outcomes = {r.seq: r.outcome for r in stateful.outcomes(out).collect()}
     _, want = model.fold(flights, orders)
     assert outcomes == {s: v for s, v in want.items() if not v.startswith("rejected") and v != "no_key"}
-    skipped = out.where(F.col("kind") == "skipped").agg(F.sum("skipped")).first()[0] or 0
+    skipped = stateful.skips(out).agg(F.sum("skipped")).first()[0] or 0
     assert skipped == repeats
 
 
@@ -71,8 +69,8 @@ def test_stream_cdc_equals_batch(spark):
     chunks = increments(history, 20)
 
     def build(stream):
-        return stateful.apply_stateful(stateful.encode(stream), stateful.cdc_fold, stateful.CDC_OUTPUT,
-                                       stateful.CDC_STATE)
+        return stateful.apply_stateful(stateful.encode(stream, stateful.history_kind()), stateful.cdc_fold,
+                                       stateful.CDC_OUTPUT, stateful.CDC_STATE)
 
     out = run_increments(spark, history.schema, chunks + [chunks[0]], build, "append")
     got = {r.seq: (r.k, r.op, list(r.changed)) for r in out.where("op != 'skipped'").collect()}
