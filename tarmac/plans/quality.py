@@ -17,44 +17,54 @@ def envelope_violations(flights: DataFrame, orders: DataFrame) -> DataFrame:
 
     'seq_shared' (a position in both logs), 'copy_differs' (rows sharing a
     position differ), 'tombstone_payload', 'missing_required', 'null_key'.
+    One aggregate by position over both logs answers every rule, so the report
+    costs a single shuffle.  Structs order totally (nulls included), so copies
+    differ exactly when the smallest and largest row of a position differ; a
+    row rule holds for a position when any of its copies breaks it.
     """
-    f_cols = [c for c in flights.columns]
-    o_cols = [c for c in orders.columns]
-    fpos = flights.select("seq").distinct()
-    opos = orders.select("seq").distinct()
-    shared = fpos.join(opos, "seq").select(F.lit("both").alias("tbl"), "seq", F.lit("seq_shared").alias("rule"))
-
-    def copies_differ(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-        # Structs order totally (nulls included), so copies differ exactly when
-        # the smallest and largest row of a position differ.
-        row = F.struct(*cols)
-        per_seq = df.groupBy("seq").agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
-        return per_seq.where(F.col("__lo") != F.col("__hi")).select(
-            F.lit(name).alias("tbl"), "seq", F.lit("copy_differs").alias("rule")
-        )
-
+    f_row = F.struct(*[F.col(c) for c in flights.columns])
+    o_row = F.struct(*[F.col(c) for c in orders.columns])
     payload_set = F.lit(False)
     for c in FIELDS:
         payload_set = payload_set | F.col(c).isNotNull()
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | F.col(c).isNull()
-    tomb = flights.where(F.col("deleted") & payload_set).select(
-        F.lit("flights").alias("tbl"), "seq", F.lit("tombstone_payload").alias("rule")
+    f = flights.select(
+        "seq",
+        f_row.alias("__f"),
+        F.lit(None).cast(orders.select(o_row).schema[0].dataType).alias("__o"),
+        (F.col("deleted") & payload_set).alias("__tomb"),
+        (~F.col("deleted") & missing).alias("__missing"),
+        F.lit(False).alias("__nokey"),
     )
-    incomplete = flights.where(~F.col("deleted") & missing).select(
-        F.lit("flights").alias("tbl"), "seq", F.lit("missing_required").alias("rule")
+    o = orders.select(
+        "seq",
+        F.lit(None).cast(flights.select(f_row).schema[0].dataType).alias("__f"),
+        o_row.alias("__o"),
+        F.lit(False).alias("__tomb"),
+        F.lit(False).alias("__missing"),
+        F.col("k").isNull().alias("__nokey"),
     )
-    null_key = orders.where(F.col("k").isNull()).select(
-        F.lit("flight_orders").alias("tbl"), "seq", F.lit("null_key").alias("rule")
+    per_seq = f.unionByName(o).groupBy("seq").agg(
+        F.min("__f").alias("f_lo"), F.max("__f").alias("f_hi"),
+        F.min("__o").alias("o_lo"), F.max("__o").alias("o_hi"),
+        F.max("__tomb").alias("tomb"), F.max("__missing").alias("missing"), F.max("__nokey").alias("nokey"),
     )
-    return (
-        shared.unionByName(copies_differ(flights, f_cols, "flights"))
-        .unionByName(copies_differ(orders, o_cols, "flight_orders"))
-        .unionByName(tomb)
-        .unionByName(incomplete)
-        .unionByName(null_key)
-        .distinct()
+    rules = [
+        ("both", "seq_shared", F.col("f_lo").isNotNull() & F.col("o_lo").isNotNull()),
+        ("flights", "copy_differs", F.col("f_lo") != F.col("f_hi")),
+        ("flight_orders", "copy_differs", F.col("o_lo") != F.col("o_hi")),
+        ("flights", "tombstone_payload", F.col("tomb")),
+        ("flights", "missing_required", F.col("missing")),
+        ("flight_orders", "null_key", F.col("nokey")),
+    ]
+    found = F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(tbl).alias("tbl"), F.lit(rule).alias("rule")))
+        for tbl, rule, cond in rules
+    ])
+    return per_seq.select("seq", F.explode(F.array_compact(found)).alias("v")).select(
+        F.col("v.tbl").alias("tbl"), "seq", F.col("v.rule").alias("rule")
     )
 
 

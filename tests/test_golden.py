@@ -94,3 +94,26 @@ def test_epoch_micros_round_trip(spark):
     df = spark.createDataFrame([(at("09:30"),), (None,)], "t timestamp")
     back = df.select(from_epoch_micros(to_epoch_micros("t")).alias("b"), "t").collect()
     assert all(r.b == r.t for r in back)
+
+
+def test_envelope_rules(spark):
+    from tarmac.plans.quality import envelope_violations
+
+    flights = flights_df(spark, [
+        (1, 1, False, "aaa", 1, 1, "L", "sch", "10:00"),
+        (1, 1, False, "aaa", 1, 1, "L", "sch", "10:00"),   # an exact copy: fine
+        (2, 2, False, "bbb", 1, 2, "S", "sch", "12:00"),
+        (2, 2, False, "bbb", 1, 2, "S", "new", "12:00"),   # a copy that differs
+        (3, 3, True, "ccc", None, None, None, None, None),  # tombstone with payload
+        (4, 4, False, None, None, 4, "L", "sch", "09:00"),  # missing FLA
+        (5, 7, False, "eee", 2, 5, "L", "sch", "09:00"),   # position shared with an order
+    ])
+    orders = orders_df(spark, [(5, 7, None, None, None, None, "x", None), (None, 8, None, None, None, None, "y", None)])
+    got = sorted(tuple(r) for r in envelope_violations(flights, orders).collect())
+    assert got == [
+        ("both", 7, "seq_shared"),
+        ("flight_orders", 8, "null_key"),
+        ("flights", 2, "copy_differs"),
+        ("flights", 3, "tombstone_payload"),
+        ("flights", 4, "missing_required"),
+    ]
