@@ -203,3 +203,18 @@ def stale_pairs(pairs: DataFrame, current: DataFrame) -> DataFrame:
     )
     return out.where(~F.col("landing_current") | ~F.col("departure_current"))
 
+
+def daily_summary(pairs: DataFrame) -> DataFrame:
+    """Per UTC day of the landing gate time: pairs, self-pairs, pairs whose
+    departure precedes the landing, and the mean and longest ground time in
+    minutes over pairs whose landing is at or before the departure."""
+    day = F.to_date(F.timestamp_micros(F.col("STT_L")))
+    minutes = F.when(F.col("STT_L") <= F.col("STT_S"), (F.col("STT_S") - F.col("STT_L")) / F.lit(60_000_000.0))
+    return pairs.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count(F.when(F.col("KNR_L") == F.col("KNR_S"), 1)).alias("self_paired"),
+        F.count(F.when(F.col("STT_S") < F.col("STT_L"), 1)).alias("departs_first"),
+        F.avg(minutes).alias("mean_ground_minutes"),
+        F.max(minutes).alias("max_ground_minutes"),
+    )
+
