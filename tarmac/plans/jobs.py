@@ -188,6 +188,11 @@ def turnaround_ground_times(spark: SparkSession, folder: str) -> DataFrame:
     return rs.ground_times(rs.turnarounds(_history(open_tables(spark, folder))))
 
 
+def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each aircraft's consecutive flight records, with the gap between gate times."""
+    return rs.aircraft_rotations(_history(open_tables(spark, folder)))
+
+
 def turnaround_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Turnaround pairs per UTC landing day, with anomaly counts and ground times."""
     return rs.daily_summary(rs.turnarounds(_history(open_tables(spark, folder))))

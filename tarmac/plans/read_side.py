@@ -218,3 +218,21 @@ def daily_summary(pairs: DataFrame) -> DataFrame:
         F.max(minutes).alias("max_ground_minutes"),
     )
 
+
+def aircraft_rotations(history: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+    """Per live history record with an aircraft: the aircraft's previous record
+    in position order (its seq, flight id, direction and gate time) and the
+    minutes between the two gate times.  An exclusive running scan by aircraft,
+    split for hot aircraft, so the busiest aircraft never sits in one task."""
+    fed = _fed(history).where(F.col("KKN").isNotNull())
+    prev = F.struct(F.col("seq"), F.col("KNR"), F.col("LSK"), F.col("STT"))
+    scanned = keyed_scan(fed.select("seq", "KKN", "KNR", "LSK", "STT"), "KKN", "seq", {}, {"__prev": prev},
+                         split_rows=split_rows)
+    gap = (F.unix_micros("STT") - F.unix_micros("__prev.STT")) / F.lit(60_000_000.0)
+    return scanned.select(
+        "seq", "KKN", "KNR", "LSK", "STT",
+        F.col("__prev.seq").alias("prev_seq"), F.col("__prev.KNR").alias("prev_KNR"),
+        F.col("__prev.LSK").alias("prev_LSK"), F.col("__prev.STT").alias("prev_STT"),
+        gap.alias("gap_minutes"),
+    )
+
