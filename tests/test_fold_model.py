@@ -126,3 +126,19 @@ def test_partitioning_changes_nothing(spark):
     base = run(f.coalesce(1), o.coalesce(1), 2_000_000)
     assert run(f.repartition(7), o.repartition(5), 2_000_000) == base
     assert run(f.repartition(3, "KKN"), o.repartition(11), 6) == base
+
+
+def test_rotations_split_equals_whole(spark):
+    flights, orders = random_logs(random.Random(13), 80, 160, keys=5)
+    f, o = frames(spark, flights, orders)
+    history = ws.flight_history(f, o)
+    whole = sorted(map(tuple, rs.aircraft_rotations(history).collect()), key=repr)
+    split = sorted(map(tuple, rs.aircraft_rotations(history, split_rows=4).collect()), key=repr)
+    assert split == whole
+    by_aircraft = {}
+    for r in whole:
+        by_aircraft.setdefault(r[1], []).append(r)
+    for rows in by_aircraft.values():
+        rows.sort(key=lambda r: r[0])
+        assert rows[0][5] is None
+        assert all(b[5] == a[0] and b[6] == a[2] for a, b in zip(rows, rows[1:]))
