@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.changelog import up_to
+from tarmac.operators.patch import folded_log
 from tarmac.operators.scan import keyed_scan
 from tarmac.plans import ingest, maintenance, quality, synthetic
 from tarmac.plans import read_side as rs
@@ -113,8 +114,10 @@ def hot_flight_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_key_activity(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
-    history = _saved_history(t)
-    outcomes = ws.order_outcomes(t.flights, t.flight_orders)
+    # One saved walk gives both the history and the outcomes: the fold runs once.
+    walk = _save(spark, "order_walk", ws.order_walk(t.flights, t.flight_orders, include_records=True))
+    history = folded_log(walk, fields=FIELDS)
+    outcomes = ws.outcomes_of_walk(t.flight_orders, walk)
     return quality.key_activity(t.flights, t.flight_orders, outcomes, history, rs.current_flights(history))
 
 

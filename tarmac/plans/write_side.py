@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.changelog import distinct_records, latest_by_key
-from tarmac.operators.patch import APPLIED, DELETE_ON_CONTACT, emitted, folded_log, patch_walk, preview_patches
+from tarmac.operators.patch import (
+    APPLIED,
+    DELETE_ON_CONTACT,
+    RECORD,
+    emitted,
+    folded_log,
+    patch_walk,
+    preview_patches,
+)
 from tarmac.operators.scan import DEFAULT_SPLIT_ROWS
 from tarmac.operators.validate import first_failure, rejected, validate
 from tarmac.plans.schema import FIELDS, HISTORY_COLUMNS, IMMUTABLE, order_rules, reserved_flight
@@ -69,11 +77,17 @@ def order_outcomes(flights: DataFrame, orders: DataFrame, split_rows: int = DEFA
     Outcomes: 'rejected_lsk', 'rejected_knr', 'no_key', 'no_flight',
     'deleted', 'sentinel_delete', 'applied'.
     """
+    return outcomes_of_walk(orders, order_walk(flights, orders, split_rows))
+
+
+def outcomes_of_walk(orders: DataFrame, walk: DataFrame) -> DataFrame:
+    """Outcomes of every distinct raw order, given a walk over the valid ones
+    (with or without the stored records)."""
     reasons = distinct_records(orders).withColumn("__why", first_failure(order_rules()))
     refused = reasons.where(F.col("__why").isNotNull()).select(
         "seq", "k", F.concat(F.lit("rejected_"), F.col("__why")).alias("outcome")
     )
-    walked = order_walk(flights, orders, split_rows).select("seq", "k", "outcome")
+    walked = walk.where(F.col("outcome") != RECORD).select("seq", "k", "outcome")
     return refused.unionByName(walked)
 
 
