@@ -211,9 +211,10 @@ def flight_cdc_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def deleted_flights(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
-    emitted = _save(spark, "applied_orders", ws.applied_orders(t.flights, t.flight_orders))
-    history = ws.flight_records(t.flights).unionByName(emitted)
-    return rs.deleted_flights(history, emitted.select("seq"))
+    walk = _save(spark, "order_walk", ws.order_walk(t.flights, t.flight_orders, include_records=True))
+    history = folded_log(walk, fields=FIELDS)
+    emitted = walk.where(F.col("outcome").isin(*ws.emitted_outcomes())).select("seq")
+    return rs.deleted_flights(history, emitted)
 
 
 # Time travel ------------------------------------------------------------------
