@@ -62,9 +62,9 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     return wrong_topic.unionByName(flights).unionByName(orders)
 
 
-def extend_logs(flights: DataFrame, orders: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flight and order logs with accepted messages appended after every
-    existing record, in message order."""
+def new_log_rows(flights: DataFrame, orders: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted messages as flight-log and order-log rows, positioned after
+    every existing record, in message order."""
     base, first = next_positions(flights, orders, messages)
     new_flights = accepted_flights(messages, base, first).select(
         "seq", "k", "deleted", F.lit(None).cast("timestamp").alias("log_ts"), *FIELDS
@@ -72,7 +72,11 @@ def extend_logs(flights: DataFrame, orders: DataFrame, messages: DataFrame) -> t
     new_orders = accepted_orders(messages, base, first).select(
         "seq", "k", F.lit(None).cast("timestamp").alias("log_ts"), *FIELDS
     )
-    return (
-        flights.unionByName(new_flights.select(*flights.columns)),
-        orders.unionByName(new_orders.select(*orders.columns)),
-    )
+    return new_flights.select(*flights.columns), new_orders.select(*orders.columns)
+
+
+def extend_logs(flights: DataFrame, orders: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flight and order logs with accepted messages appended after every
+    existing record, in message order."""
+    new_flights, new_orders = new_log_rows(flights, orders, messages)
+    return flights.unionByName(new_flights), orders.unionByName(new_orders)

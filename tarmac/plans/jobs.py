@@ -350,9 +350,10 @@ def turnarounds_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest messages, extend both logs, validate and apply orders, pair."""
     t = open_tables(spark, folder)
     _save(spark, "message_quarantine", ingest.message_rejects(t.flight_messages))
-    flights, orders = ingest.extend_logs(t.flights, t.flight_orders, t.flight_messages)
-    flights = _save(spark, "extended_flight_log", flights)
-    orders = _save(spark, "extended_order_log", orders)
+    # Only the new records are written; the logs are the stored tables plus them.
+    new_flights, new_orders = ingest.new_log_rows(t.flights, t.flight_orders, t.flight_messages)
+    flights = t.flights.unionByName(_append(spark, "flight_log", new_flights))
+    orders = t.flight_orders.unionByName(_append(spark, "order_log", new_orders))
     history = ws.flight_history(flights, orders)
     return _save(spark, "turnarounds", rs.turnarounds(history), ["KKN_L"])
 
