@@ -8,8 +8,8 @@ from tarmac.llm.language import identify_languages, learn_languages
 from tarmac.llm.linear import sample_per_class
 from tarmac.llm.mixing import mix_sources, word_count
 from tarmac.llm.repetition import repetition_rules
+from tarmac.llm.saving import saved
 from tarmac.llm.sitelines import drop_site_lines
-from tarmac.session import work_dir
 
 #: Documents of each language that the language models are fitted on, at most (in expectation).
 LANGUAGE_SAMPLE = 1000
@@ -37,13 +37,6 @@ def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
     return repetition_rules(read(spark, folder, "documents"))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that later steps never repeat its work."""
-    folder = work_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with weighted sources takes of every document."""
     docs = read(spark, folder, "documents")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tarmac.session import work_dir
+from tarmac.llm.saving import saved
 
 #: A line on more than this share of a site's pages is boilerplate.
 MAX_RATIO = 0.1
@@ -39,11 +39,8 @@ def drop_site_lines(pages: DataFrame, host_col: str = "source", text_col: str =
     exactly; blank lines stay. Pages without a host form one site. A null text stays null, and a
     page made of boilerplate alone keeps its row with an empty text. Repeated rows count as pages.
     """
-    spark = pages.sparkSession
     # Saved first: Spark then knows the table's size and sends it to the pages if it is small.
-    folder = work_dir(spark, "site-lines")
-    site_boilerplate(pages, host_col, text_col, max_ratio, min_pages).write.parquet(folder)
-    common = spark.read.parquet(folder)
+    common = saved(site_boilerplate(pages, host_col, text_col, max_ratio, min_pages), "site-lines")
     kept = [c for c in pages.columns if c != "n_lines_dropped"]
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_row")).withColumn("_host", F.col("_row")[host_col])
     text = F.col("_row")[text_col]
