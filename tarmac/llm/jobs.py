@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.language import identify_languages, learn_languages
 from tarmac.llm.linear import sample_per_class
 from tarmac.llm.mixing import mix_sources, word_count
+from tarmac.llm.phrases import contamination, find_passages, index_positions
 from tarmac.llm.repetition import repetition_rules
 from tarmac.llm.saving import saved
 from tarmac.llm.sitelines import drop_site_lines
@@ -47,3 +49,27 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def site_line_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that much of its source repeats."""
     return drop_site_lines(read(spark, folder, "documents"))
+
+
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document: sets of 4-word shingles that are 85% alike are linked."""
+    return near_duplicates(read(spark, folder, "documents"), size=4, percent=85)
+
+
+def is_contaminated() -> Column:
+    """At least a twentieth of a document's words lie in benchmark passages."""
+    return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``contamination`` of documents by benchmark items, with ``contaminated``."""
+    index = index_positions(docs)
+    return contamination(index, find_passages(index, benchmark)).withColumn("contaminated", is_contaminated())
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and whether that is too much."""
+    found = benchmark_overlap(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+                        F.size("near_items").cast("long").alias("n_near_items"))
