@@ -9,12 +9,23 @@ from tarmac.llm.language import identify_languages, learn_languages
 from tarmac.llm.linear import sample_per_class
 from tarmac.llm.mixing import mix_sources, word_count
 from tarmac.llm.phrases import contamination, find_passages, index_positions
+from tarmac.llm.quality import learn_quality, score_quality
 from tarmac.llm.repetition import repetition_rules
 from tarmac.llm.saving import saved
 from tarmac.llm.sitelines import drop_site_lines
+from tarmac.llm.toxicity import learn_toxicity, predict_toxicity
 
 #: Documents of each language that the language models are fitted on, at most (in expectation).
 LANGUAGE_SAMPLE = 1000
+#: Labelled documents that the toxicity chain is fitted on, for each of toxic and clean, at most (in expectation).
+TOXICITY_SAMPLE = 4000
+#: The stored labels only say toxic or not. Toxic documents with one of these words also teach the finer category.
+TOXIC_TERMS = {
+    "insult": ["clown", "idiot", "loser", "moron", "stupid"],
+    "contempt": ["disgusting", "pathetic", "scum", "trash", "worthless"],
+}
+#: Documents below this quality are rejected.
+MIN_QUALITY = 0.5
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -73,3 +84,20 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document and whether it is good enough to keep."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, learn_quality(docs))
+    return scored.select("doc_id", "quality", (F.col("quality") >= MIN_QUALITY).alias("kept"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document: a probability for each category, and whether it is toxic."""
+    docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
+    known = sample_per_class(labels.select("doc_id", "toxic"), "toxic", F.col("doc_id"), TOXICITY_SAMPLE).join(docs, "doc_id")
+    says = {name: (F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(terms)})\b") for name, terms in TOXIC_TERMS.items()}
+    labelled = known.select("text", *(x.cast("int").alias(name) for name, x in says.items()), "toxic")
+    found = predict_toxicity(docs, learn_toxicity(labelled, [*TOXIC_TERMS, "toxic"]))
+    return found.select("doc_id", *TOXIC_TERMS, F.col("toxic").alias("toxicity"), (F.col("toxic") >= 0.5).alias("toxic"))
