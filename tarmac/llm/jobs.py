@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.language import identify_languages, learn_languages
+from tarmac.llm.licences import find_licences, learn_licences
 from tarmac.llm.linear import sample_per_class
 from tarmac.llm.mixing import mix_sources, word_count
 from tarmac.llm.phrases import contamination, find_passages, index_positions
@@ -26,6 +27,8 @@ TOXIC_TERMS = {
 }
 #: Documents below this quality are rejected.
 MIN_QUALITY = 0.5
+#: Documents from this probability on count as toxic. Held-out clean documents stay well below it.
+MIN_TOXICITY = 0.35
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -100,4 +103,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     says = {name: (F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(terms)})\b") for name, terms in TOXIC_TERMS.items()}
     labelled = known.select("text", *(x.cast("int").alias(name) for name, x in says.items()), "toxic")
     found = predict_toxicity(docs, learn_toxicity(labelled, [*TOXIC_TERMS, "toxic"]))
-    return found.select("doc_id", *TOXIC_TERMS, F.col("toxic").alias("toxicity"), (F.col("toxic") >= 0.5).alias("toxic"))
+    return found.select("doc_id", *TOXIC_TERMS, F.col("toxic").alias("toxicity"), (F.col("toxic") >= MIN_TOXICITY).alias("toxic"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of a document that states a licence, with the licence's family."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return find_licences(docs, learn_licences(docs))

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tarmac.llm.words import Run, runs
 
 
+_LEAST_STEPS = 400
+
+
 class Rows(NamedTuple):
     """Sparse rows: row r holds index[bounds[r]:bounds[r + 1]] with the values beside them."""
 
@@ -41,13 +44,33 @@ class Linear(NamedTuple):
         return rows.dot(self.weights) + self.bias
 
 
+def associated(rows: Rows, target: np.ndarray, dims: int, least: float, least_rows: int = 3) -> Rows:
+    """Rows without the features that are no more frequent in one class than chance explains.
+
+    ``least`` is in standard errors of the difference between the classes' shares; for features of value 1.
+    """
+    n, up = len(target), target.sum()
+    if not 0 < up < n:
+        return rows
+    own = np.repeat(target, np.diff(rows.bounds))
+    found, inside = np.bincount(rows.index, minlength=dims), np.bincount(rows.index, own, dims)
+    share = found / n
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / up + 1 / (n - up)))
+    keep = ((found >= least_rows) & (np.abs(inside / up - (found - inside) / (n - up)) >= least * error))[rows.index]
+    return Rows(np.concatenate([[0], np.cumsum(keep)])[rows.bounds], rows.index[keep], rows.value[keep])
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
 def fit(rows: Rows, target: np.ndarray, dims: int, loss: str = "logistic", epochs: int = 12,
         rate: float = 0.5, l2: float = 1e-6, batch: int = 64, seed: int = 0) -> Linear:
-    """AdaGrad on ``logistic`` loss (targets 0 to 1) or ``hinge`` loss (a linear support vector machine)."""
+    """AdaGrad on ``logistic`` loss (targets 0 to 1) or ``hinge`` loss (a linear support vector machine).
+
+    Few rows are gone through more often than ``epochs``, until ``_LEAST_STEPS`` steps are made.
+    """
+    epochs = max(epochs, -(-_LEAST_STEPS * batch // max(len(rows), 1)) if len(rows) else 0)
     weights, bias = np.zeros(dims), 0.0
     grown, grown_bias = np.full(dims, 1e-8), 1e-8
     rng = np.random.default_rng(seed)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarmac.llm.words import LEADING, Run, longer, mix, per_doc, runs, span_hashes
+from tarmac.llm.words import LEADING, Run, lines, longer, mix, per_doc, runs, span_hashes
 
 #: Largest share of a text's word characters that may lie in n-grams seen earlier in it.
 MAX_NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -83,22 +83,15 @@ def _seen_before(keys: np.ndarray) -> np.ndarray | None:
 
 def _repeated_lines(run: Run, word_chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per document: lines equal to an earlier one, and the word characters in them."""
-    breaks = np.flatnonzero(run.data == 0x0A)
-    start = np.unique(np.concatenate([run.bounds[:-1], breaks + 1]))
-    start = start[start < len(run.data)]
-    end = np.append(start[1:], len(run.data))
-    end = end - ((end > start) & (run.data[np.maximum(end, 1) - 1] == 0x0A))
-    first, last = np.searchsorted(run.start, start), np.searchsorted(run.start, end)
-    start, end, first, last = (x[last > first] for x in (start, end, first, last))
-    hashes = span_hashes(run.data, start, end)
+    found = lines(run)
+    hashes = span_hashes(run.data, found.start, found.end)
     sums = np.concatenate([[0], np.cumsum(word_chars)])
-    lines = np.searchsorted(start, run.bounds)
     count, size = np.zeros(run.docs, np.int64), np.zeros(run.docs, np.int64)
-    for d in np.flatnonzero(np.diff(lines) > 1):
-        own = slice(lines[d], lines[d + 1])
+    for d in np.flatnonzero(np.diff(found.lines) > 1):
+        own = slice(found.lines[d], found.lines[d + 1])
         if (seen := _seen_before(hashes[own])) is not None:
             count[d] = seen.sum()
-            size[d] = (sums[last[own]] - sums[first[own]])[seen].sum()
+            size[d] = (sums[found.last[own]] - sums[found.first[own]])[seen].sum()
     return count, size
 
 

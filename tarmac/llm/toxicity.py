@@ -10,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tarmac.llm.linear import Linear, Rows, distinct, fit, sigmoid, training_rows
+from tarmac.llm.linear import Linear, Rows, associated, distinct, fit, sigmoid, training_rows
 from tarmac.llm.words import ALPHANUMERIC, LOWER, Run, runs, span_hashes
 
 DIMS = 1 << 20
+#: Standard errors by which a feature must tell the classes apart to be used.
+_LEAST_LIFT = 4
 _PREFIXES = (4, 6)  # bytes; inflected and compounded forms share them
 
 
@@ -52,19 +54,23 @@ def learn_toxicity(labelled: DataFrame, categories: list[str], text_col: str = "
     rows, labels = training_rows(known, text_col, categories, _features, ALPHANUMERIC)
     fold = np.random.default_rng(1).integers(0, folds, len(rows))
     size = DIMS + len(categories)
-    train = lambda x, y: fit(x, y, size, rate=0.1, epochs=8, l2=1e-4)
+
+    def train(at: np.ndarray, y: np.ndarray) -> Linear:
+        chosen = associated(rows.take(at), y[at], DIMS, _LEAST_LIFT)
+        return fit(_joined(chosen, [p[at] for p in earlier]), y[at], size, rate=0.1, epochs=8, l2=1e-4)
+
     links, earlier = [], []
     for name in categories:
         if not len(rows):
             links.append(Linear(np.zeros(size), -4.0))
             continue
-        here, target = _joined(rows, earlier), labels[name].astype(float)
-        links.append(train(here, target))
+        target = labels[name].astype(float)
+        links.append(train(np.arange(len(rows)), target))
         if name != categories[-1]:
             unseen = np.zeros(len(rows))
             for k in range(folds):
                 inside, outside = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-                unseen[outside] = sigmoid(train(here.take(inside), target[inside]).margin(here.take(outside)))
+                unseen[outside] = sigmoid(train(inside, target).margin(_joined(rows, earlier).take(outside)))
             earlier.append(unseen)
     return ChainModel(list(categories), links)
 

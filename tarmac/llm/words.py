@@ -51,6 +51,28 @@ class Run(NamedTuple):
         return np.repeat(np.arange(self.docs), np.diff(self.words))
 
 
+class Lines(NamedTuple):
+    """The lines of a run that have a word."""
+
+    start: np.ndarray  # in data
+    end: np.ndarray
+    first: np.ndarray  # line l has the words first[l]:last[l]
+    last: np.ndarray
+    lines: np.ndarray  # document d has lines[d]:lines[d + 1] of them
+
+
+def lines(run: Run) -> Lines:
+    breaks = np.flatnonzero(run.data == 0x0A)
+    start = np.unique(np.concatenate([run.bounds[:-1], breaks + 1]))
+    start = start[start < len(run.data)]
+    end = np.append(start[1:], len(run.data))
+    end = end - ((end > start) & (run.data[np.maximum(end, 1) - 1] == 0x0A))
+    first, last = np.searchsorted(run.start, start), np.searchsorted(run.start, end)
+    worded = last > first
+    start = start[worded]
+    return Lines(start, end[worded], first[worded], last[worded], np.searchsorted(start, run.bounds))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that any of their bits can pick a bucket."""
     values = values ^ (values >> np.uint64(31))
