@@ -6,13 +6,13 @@ Equal sets are one class from the start, and classes with equal size and prefix
 which is looked up once; its members are brought back for the exact comparison.
 
 Components don't need every link. Where very many documents meet, they are first compared with one
-common pivot per round; classes already connected are not compared again. What is left when this no
-longer pays is compared in full, so no link between two components is missed.
+common pivot per round; classes already connected are not compared again. When this no longer pays, all
+that still meet across components are compared, so no link between two components is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,6 +29,10 @@ from tarmac.llm.words import LOWER, NOT_SPACE, Run, mix, runs, span_hashes, wind
 #: shingle look common, which costs time but changes no result.
 BINS = 1 << 20
 _SLICE = 1 << 14
+#: Bits that pick out the texts whose sets are compared, before anything is sent to other tasks.
+_BITS = 1 << 24
+#: Where no more classes than this meet, they are compared with each other from the start.
+CROWD = 50
 
 
 def _shingles(run: Run, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,13 +119,26 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks)
                 ["id", "row", "n", "f1", "f2", "prefix"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], size: int, ranks) -> Iterator[pa.RecordBatch]:
-    """Whole sets of chosen texts; a text that isn't the one its class was named by is left out."""
+def _sets(batches: Iterator[pa.RecordBatch], size: int, ranks, wanted) -> Iterator[pa.RecordBatch]:
+    """Whole sets of the texts whose row is ``wanted``, and of the few that share its bit."""
     for batch in batches:
-        for run in runs(batch.column(0), NOT_SPACE):
-            node, f1, f2 = (c.slice(run.first_doc, run.docs).to_numpy(zero_copy_only=False) for c in batch.columns[1:])
-            found = [(n, own.tobytes()) for n, a, b, own in zip(node, f1, f2, _ordered_sets(run, size, ranks.value)) if _fingerprint(own) == (a, b)]
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())], ["node", "shingles"])
+        slot = batch.column(1).to_numpy().view(np.uint64) & np.uint64(_BITS - 1)
+        batch = batch.filter(pa.array((wanted.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1))
+        for run in runs(batch.column(0), NOT_SPACE) if batch.num_rows else ():
+            found = [(*_fingerprint(own), own.tobytes()) for own in _ordered_sets(run, size, ranks.value)]
+            f1, f2, shingles = zip(*found)
+            yield pa.RecordBatch.from_arrays([batch.column(1).slice(run.first_doc, run.docs), pa.array(f1, pa.int64()), pa.array(f2, pa.int64()),
+                                              pa.array(shingles, pa.binary())], ["row", "f1", "f2", "shingles"])
+
+
+def _bits(rows: DataFrame) -> np.ndarray:
+    """A table of ``_BITS`` bits with those of ``row`` set."""
+    slot = F.col("row").bitwiseAND(F.lit(_BITS - 1))
+    words = rows.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast((row & {_BITS - 1}) & 63 as int))")).alias("bits"))
+    table = np.zeros(_BITS // 64, np.int64)
+    found = words.toPandas()
+    table[found["at"].to_numpy(np.int64)] = found["bits"]
+    return table.view(np.uint64)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -159,9 +176,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         {"node": F.monotonically_increasing_id(), "set_group": F.xxhash64("n", "prefix")}), "shingle-classes")
 
     meetings = saved(_meetings(classes), "shingle-meetings")
-    named = meetings.select("node").distinct().join(classes.select("node", "row", "f1", "f2"), "node")
-    texts = docs.select(text.alias("text"), row.alias("row")).join(named, "row").select("text", "node", "f1", "f2")
-    whole = saved(texts.mapInArrow(partial(_sets, size=size, ranks=ranks), "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+
+    def whole(nodes: DataFrame) -> DataFrame:
+        """The full shingle set of each node."""
+        named = saved(nodes.join(classes.select("node", "row", "f1", "f2"), "node"), "compared")
+        wanted = spark.sparkContext.broadcast(_bits(named))
+        found = docs.select(text.alias("text"), row.alias("row")).mapInArrow(
+            partial(_sets, size=size, ranks=ranks, wanted=wanted), "row long, f1 long, f2 long, shingles binary")
+        return saved(found.join(named, ["row", "f1", "f2"]).select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
+
     roots = _components(meetings, whole, percent)
 
     reached = classes.select("n", "f1", "f2", "id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -174,14 +197,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _meetings(classes: DataFrame) -> DataFrame:
     """Prefix shingles that several groups share, with the classes (``node``, ``n``) that meet there.
 
-    The members of a group of several classes meet under the group's own key.
+    The members of a group of several classes meet under the group's own key, which stands for the whole
+    prefix: ``weight`` says for how many shingles a place counts.
     """
     groups = classes.groupBy("set_group").agg(F.count("*").alias("members"), F.first("prefix").alias("prefix"))
     postings = groups.select("set_group", F.explode("prefix").alias("place"))
     shared = postings.groupBy("place").agg(F.count("*").alias("k")).where("k > 1").select("place")
     members = classes.select("set_group", "node", "n")
-    return postings.join(shared, "place").join(members, "set_group").select("place", "node", "n").union(
-        members.join(groups.where("members > 1").select("set_group"), "set_group").select("set_group", "node", "n"))
+    return postings.join(shared, "place").join(members, "set_group").select("place", "node", "n", F.lit(1).cast("long").alias("weight")).union(
+        members.join(groups.where("members > 1").select("set_group"), "set_group").select("set_group", "node", "n", "n"))
 
 
 def _comparable(a: Column, b: Column, percent: int) -> Column:
@@ -189,13 +213,23 @@ def _comparable(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _components(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _promising(a: Column, b: Column, shared: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with ``shared`` shingles in both prefixes can be similar enough.
+
+    Beyond the prefix that ends first, they share at most what that set has left.
+    """
+    left = lambda n: F.floor((n * percent + 99) / 100) - 1
+    return (shared + F.greatest(left(a), left(b))) * (100 + percent) >= (a + b) * percent
+
+
+def _components(meetings: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``node`` and ``root`` for every class that meets another."""
 
     def linked(pairs: DataFrame) -> DataFrame:
+        sets = whole(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
         b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(partial(_similar, percent=percent), "a long, b long")
+        return pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(partial(_similar, percent=percent), "a long, b long")
 
     roots = saved(meetings.select("node").distinct().withColumn("root", F.col("node")), "roots")
     rounds, before = 0, None
@@ -204,20 +238,20 @@ def _components(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         draw = F.struct(F.xxhash64("node", F.lit(rounds)).alias("draw"), "node", "n", "root")
         places = saved(here.groupBy("place", "root").agg(F.count("*").alias("k"), F.min(draw).alias("pivot")).groupBy("place").agg(
             F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("own"), F.min("pivot").alias("pivot")).where("k * k > own"), "places")
-        entries, pairs = places.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("own")) / 2)).first()
-        if not pairs:
-            return roots
-        last = pairs <= 2 * entries or before is not None and pairs > 0.7 * before
+        crowded = places.where(F.col("k") > CROWD)
+        entries, pairs = crowded.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum((F.col("k") * F.col("k") - F.col("own")) / 2), F.lit(0.0))).first()
+        last = pairs <= CROWD * entries / 2 or before is not None and pairs > 0.7 * before
         if last:
             left = here.join(places.select("place"), "place")
             x, y = left.toDF(*(f"x_{c}" for c in left.columns)), left.toDF(*(f"y_{c}" for c in left.columns))
             met = x.join(y, (F.col("x_place") == F.col("y_place")) & (F.col("x_root") < F.col("y_root")) & _comparable(F.col("x_n"), F.col("y_n"), percent))
-            tried = met.select(F.col("x_node").alias("a"), F.col("y_node").alias("b"), F.col("x_root").alias("ra"), F.col("y_root").alias("rb"))
+            tried = met.groupBy(*(F.col(c).alias(to) for c, to in (("x_node", "a"), ("y_node", "b"), ("x_root", "ra"), ("y_root", "rb"), ("x_n", "na"), ("y_n", "nb")))).agg(
+                F.sum("x_weight").alias("shared")).where(_promising(F.col("na"), F.col("nb"), F.col("shared"), percent))
         else:
-            met = here.join(places.select("place", "pivot"), "place").where((F.col("root") != F.col("pivot.root")) & _comparable(F.col("n"), F.col("pivot.n"), percent))
-            tried = met.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.root").alias("ra"), F.col("root").alias("rb"))
-        tried = tried.distinct()
-        found = linked(tried.select("a", "b")).join(tried, ["a", "b"]).select("ra", "rb")
+            met = here.join(crowded.select("place", "pivot"), "place").where((F.col("root") != F.col("pivot.root")) & _comparable(F.col("n"), F.col("pivot.n"), percent))
+            tried = met.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.root").alias("ra"), F.col("root").alias("rb")).distinct()
+        tried = saved(tried.select("a", "b", "ra", "rb"), "compared-pairs")
+        found = linked(tried).join(tried, ["a", "b"]).select("ra", "rb")
         moved = connected(found, "ra", "rb").select(F.col("member").alias("root"), F.col("root").alias("to"))
         roots = saved(roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
         if last:
