@@ -5,9 +5,9 @@ first few of this order (their prefixes), so only documents that meet in a prefi
 Equal sets are one class from the start, and classes with equal size and prefix form one group,
 which is looked up once; its members are brought back for the exact comparison.
 
-Components don't need every link. Where very many documents meet, they are first compared with one
-common pivot per round; classes already connected are not compared again. When this no longer pays, all
-that still meet across components are compared, so no link between two components is missed.
+Components don't need every link. Where very many documents meet, they are first compared with a
+handful of pivots per round; classes already connected are not compared again. When this no longer pays,
+all that still meet across components are compared, so no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ _SLICE = 1 << 14
 _BITS = 1 << 24
 #: Where no more classes than this meet, they are compared with each other from the start.
 CROWD = 50
+#: Classes that a crowd is compared with in one round.
+PIVOTS = 6
 
 
 def _shingles(run: Run, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +187,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             partial(_sets, size=size, ranks=ranks, wanted=wanted), "row long, f1 long, f2 long, shingles binary")
         return saved(found.join(named, ["row", "f1", "f2"]).select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
 
-    roots = _components(meetings, whole, percent)
+    roots = connected(_links(meetings, whole, percent), "a", "b").toDF("node", "root")
 
     reached = classes.select("n", "f1", "f2", "id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = reached.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -195,17 +197,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _meetings(classes: DataFrame) -> DataFrame:
-    """Prefix shingles that several groups share, with the classes (``node``, ``n``) that meet there.
+    """Places (prefix shingles) that several classes share, with the classes (``node``, ``n``) that meet there.
 
-    The members of a group of several classes meet under the group's own key, which stands for the whole
-    prefix: ``weight`` says for how many shingles a place counts.
+    Only one class of each group is looked up; its places then hold for all members.
     """
-    groups = classes.groupBy("set_group").agg(F.count("*").alias("members"), F.first("prefix").alias("prefix"))
-    postings = groups.select("set_group", F.explode("prefix").alias("place"))
-    shared = postings.groupBy("place").agg(F.count("*").alias("k")).where("k > 1").select("place")
-    members = classes.select("set_group", "node", "n")
-    return postings.join(shared, "place").join(members, "set_group").select("place", "node", "n", F.lit(1).cast("long").alias("weight")).union(
-        members.join(groups.where("members > 1").select("set_group"), "set_group").select("set_group", "node", "n", "n"))
+    groups = classes.groupBy("set_group").agg(F.count("*").alias("members"), F.min("node").alias("head")).where("members > 1")
+    members = saved(classes.select("set_group", "node", "n").join(groups, "set_group").select("head", "node", "n", "members"), "group-members")
+    others = members.where("node != head")
+    heads = classes.join(others.select("node"), "node", "left_anti")
+    postings = heads.select("node", "n", F.explode("prefix").alias("place"))
+    grouped = members.select(F.col("node").alias("head"), "members").where("members > 1").join(others.select("head").distinct(), "head")
+    # A place of a group with several members is shared even if no other group has it.
+    inside = postings.join(grouped.withColumnRenamed("head", "node"), "node").select("place")
+    shared = postings.groupBy("place").agg(F.count("*").alias("k")).where("k > 1").select("place").union(inside).distinct()
+    met = postings.join(shared, "place").select("place", "node", "n")
+    return met.union(met.select("place", F.col("node").alias("head")).join(others, "head").select("place", "node", "n"))
 
 
 def _comparable(a: Column, b: Column, percent: int) -> Column:
@@ -214,7 +220,7 @@ def _comparable(a: Column, b: Column, percent: int) -> Column:
 
 
 def _promising(a: Column, b: Column, shared: Column, percent: int) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` with ``shared`` shingles in both prefixes can be similar enough.
+    """Whether sets of sizes ``a`` and ``b`` with at most ``shared`` shingles in both prefixes can be similar enough.
 
     Beyond the prefix that ends first, they share at most what that set has left.
     """
@@ -222,38 +228,63 @@ def _promising(a: Column, b: Column, shared: Column, percent: int) -> Column:
     return (shared + F.greatest(left(a), left(b))) * (100 + percent) >= (a + b) * percent
 
 
-def _components(meetings: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """``node`` and ``root`` for every class that meets another."""
+def _links(meetings: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes that are similar enough: all that components need."""
 
     def linked(pairs: DataFrame) -> DataFrame:
+        pairs = saved(pairs, "compared-pairs")
         sets = whole(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
         b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        return pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(partial(_similar, percent=percent), "a long, b long")
-
-    roots = saved(meetings.select("node").distinct().withColumn("root", F.col("node")), "roots")
-    rounds, before = 0, None
+        return saved(pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(partial(_similar, percent=percent), "a long, b long"), "links")
+
+    crowded = saved(meetings.groupBy("place").agg(F.count("*").alias("k")).where(F.col("k") > CROWD).select("place"), "crowded-places")
+    crowd = saved(meetings.join(crowded, "place"), "crowd")
+    found, roots = _crowd_links(crowd, linked, percent)
+
+    # Where few meet, all that are comparable are paired and their common places counted.
+    few = meetings.join(crowded, "place", "left_anti")
+    x, y = few.toDF("place", "a", "na"), few.toDF("place", "b", "nb")
+    quiet = x.join(y, "place").where((F.col("a") < F.col("b")) & _comparable(F.col("na"), F.col("nb"), percent)).groupBy("a", "b", "na", "nb").agg(F.count("*").alias("shared"))
+    places = crowd.groupBy("node").agg(F.count("*").alias("crowds"))
+    for side in "a", "b":
+        quiet = quiet.join(places.toDF(side, f"c{side}"), side, "left")
+    more = F.least(F.coalesce("ca", F.lit(0)), F.coalesce("cb", F.lit(0)))
+    quiet = quiet.where(_promising(F.col("na"), F.col("nb"), F.col("shared") + more, percent)).select("a", "b")
+
+    # In a crowd, only classes of different components are, each pair at the first place it has in common.
+    busy = crowd.groupBy("node", "n").agg(F.collect_list("place").alias("places")).join(roots, "node")
+    each = busy.select("node", "n", "root", "places", F.explode("places").alias("place"))
+    x, y = (each.toDF(*(f"{side}_{c}" for c in each.columns)) for side in "xy")
+    common = F.array_intersect("x_places", "y_places")
+    quietly = few.join(busy.select("node"), "node", "left_semi").groupBy("node").agg(F.count("*").alias("few"))
+    for side in "x", "y":
+        x, y = (d.join(quietly.toDF(f"{side}_node", f"{side}_few"), f"{side}_node", "left") if f"{side}_node" in d.columns else d for d in (x, y))
+    unseen = F.least(F.coalesce("x_few", F.lit(0)), F.coalesce("y_few", F.lit(0)))
+    met = x.join(y, (F.col("x_place") == F.col("y_place")) & (F.col("x_root") < F.col("y_root")) & _comparable(F.col("x_n"), F.col("y_n"), percent)
+                 & _promising(F.col("x_n"), F.col("y_n"), F.size(common) + unseen, percent) & (F.array_min(common) == F.col("x_place")))
+    last = linked(quiet.union(met.select(F.least("x_node", "y_node"), F.greatest("x_node", "y_node"))).distinct())
+    return last if found is None else last.union(found)
+
+
+def _crowd_links(crowd: DataFrame, linked: Callable[[DataFrame], DataFrame], percent: int) -> tuple[DataFrame | None, DataFrame]:
+    """Links found by comparing crowds with a few common pivots per round, and the components (``node``, ``root``) they make.
+
+    Goes on while rounds leave clearly fewer pairs to compare, and until these are no more than the crowd has entries.
+    """
+    roots = crowd.select("node").distinct().withColumn("root", F.col("node"))
+    found, before, rounds = None, None, 0
     while True:
-        here = meetings.join(roots, "node")
-        draw = F.struct(F.xxhash64("node", F.lit(rounds)).alias("draw"), "node", "n", "root")
-        places = saved(here.groupBy("place", "root").agg(F.count("*").alias("k"), F.min(draw).alias("pivot")).groupBy("place").agg(
-            F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("own"), F.min("pivot").alias("pivot")).where("k * k > own"), "places")
-        crowded = places.where(F.col("k") > CROWD)
-        entries, pairs = crowded.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum((F.col("k") * F.col("k") - F.col("own")) / 2), F.lit(0.0))).first()
-        last = pairs <= CROWD * entries / 2 or before is not None and pairs > 0.7 * before
-        if last:
-            left = here.join(places.select("place"), "place")
-            x, y = left.toDF(*(f"x_{c}" for c in left.columns)), left.toDF(*(f"y_{c}" for c in left.columns))
-            met = x.join(y, (F.col("x_place") == F.col("y_place")) & (F.col("x_root") < F.col("y_root")) & _comparable(F.col("x_n"), F.col("y_n"), percent))
-            tried = met.groupBy(*(F.col(c).alias(to) for c, to in (("x_node", "a"), ("y_node", "b"), ("x_root", "ra"), ("y_root", "rb"), ("x_n", "na"), ("y_n", "nb")))).agg(
-                F.sum("x_weight").alias("shared")).where(_promising(F.col("na"), F.col("nb"), F.col("shared"), percent))
-        else:
-            met = here.join(crowded.select("place", "pivot"), "place").where((F.col("root") != F.col("pivot.root")) & _comparable(F.col("n"), F.col("pivot.n"), percent))
-            tried = met.select(F.col("pivot.node").alias("a"), F.col("node").alias("b"), F.col("pivot.root").alias("ra"), F.col("root").alias("rb")).distinct()
-        tried = saved(tried.select("a", "b", "ra", "rb"), "compared-pairs")
-        found = linked(tried).join(tried, ["a", "b"]).select("ra", "rb")
-        moved = connected(found, "ra", "rb").select(F.col("member").alias("root"), F.col("root").alias("to"))
-        roots = saved(roots.join(moved, "root", "left").select("node", F.coalesce("to", "root").alias("root")), "roots")
-        if last:
-            return roots
-        rounds, before = rounds + 1, pairs
+        here = crowd.join(roots, "node")
+        sizes = here.groupBy("place", "root").agg(F.count("*").alias("k")).groupBy("place").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("own"))
+        entries, pairs = sizes.agg(F.coalesce(F.sum("k"), F.lit(0)), F.coalesce(F.sum((F.col("k") * F.col("k") - F.col("own")) / 2), F.lit(0.0))).first()
+        if pairs <= entries or before is not None and pairs > 0.7 * before:
+            return found, roots
+        draws = [F.min(F.struct(F.xxhash64("node", F.lit(rounds * PIVOTS + i)).alias("draw"), "node", "n", "root")) for i in range(PIVOTS)]
+        pivots = here.groupBy("place").agg(F.array(*draws).alias("pivots")).select("place", F.explode("pivots").alias("pivot"))
+        met = here.join(pivots, "place").where((F.col("root") != F.col("pivot.root")) & _comparable(F.col("n"), F.col("pivot.n"), percent))
+        new = linked(met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+        found = new if found is None else found.union(new)
+        moved = connected(found, "a", "b").toDF("node", "to")
+        roots = saved(crowd.select("node").distinct().join(moved, "node", "left").select("node", F.coalesce("to", "node").alias("root")), "roots")
+        before, rounds = pairs, rounds + 1
