@@ -65,7 +65,7 @@ def lines(run: Run) -> Lines:
     breaks = np.flatnonzero(run.data == 0x0A)
     start = np.unique(np.concatenate([run.bounds[:-1], breaks + 1]))
     start = start[start < len(run.data)]
-    end = np.append(start[1:], len(run.data))
+    end = np.append(start, len(run.data))[1:]
     end = end - ((end > start) & (run.data[np.maximum(end, 1) - 1] == 0x0A))
     first, last = np.searchsorted(run.start, start), np.searchsorted(run.start, end)
     worded = last > first
