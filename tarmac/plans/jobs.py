@@ -48,6 +48,11 @@ def _history(t: FlightTables) -> DataFrame:
     return ws.flight_history(t.flights, t.flight_orders)
 
 
+def _history_until(t: FlightTables, position: int | Column) -> DataFrame:
+    """The history up to a position: later records and orders can't change it, so the scans skip them."""
+    return ws.flight_history(up_to(t.flights, position), up_to(t.flight_orders, position))
+
+
 def _saved_history(t: FlightTables) -> DataFrame:
     return _save(t.spark, "flight_history", _history(t), ["k", "seq"])
 
@@ -193,7 +198,7 @@ def turnaround_ground_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def aircraft_rotations(spark: SparkSession, folder: str) -> DataFrame:
     """Each aircraft's consecutive flight records, with the gap between gate times."""
-    return rs.aircraft_rotations(_history(open_tables(spark, folder)))
+    return rs.aircraft_rotations(_saved_history(open_tables(spark, folder)))
 
 
 def turnaround_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,11 +207,11 @@ def turnaround_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def turnaround_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    return rs.turnaround_change_history(_history(open_tables(spark, folder)))
+    return rs.turnaround_change_history(_saved_history(open_tables(spark, folder)))
 
 
 def flight_cdc_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return rs.flight_cdc_feed(_history(open_tables(spark, folder)))
+    return rs.flight_cdc_feed(_saved_history(open_tables(spark, folder)))
 
 
 def deleted_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,13 +227,13 @@ def deleted_flights(spark: SparkSession, folder: str) -> DataFrame:
 def flights_as_of(spark: SparkSession, folder: str, position: int | None = None) -> DataFrame:
     t = open_tables(spark, folder)
     p = position if position is not None else position_before(t.flights, AS_OF_BEFORE)
-    return rs.flights_as_of(_history(t), p)
+    return rs.flights_as_of(_history_until(t, p), p)
 
 
 def turnarounds_as_of(spark: SparkSession, folder: str, position: int | None = None) -> DataFrame:
     t = open_tables(spark, folder)
     p = position if position is not None else position_before(t.flights, AS_OF_BEFORE)
-    return rs.turnarounds_as_of(_history(t), p)
+    return rs.turnarounds_as_of(_history_until(t, p), p)
 
 
 def flight_changes_between(spark: SparkSession, folder: str, before: int | None = None,
@@ -239,28 +244,36 @@ def flight_changes_between(spark: SparkSession, folder: str, before: int | None
     return rs.flight_changes_between(_saved_history(t), p1, p2)
 
 
+def request_positions(logged: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per ``request_id`` the log ``position`` up to which a request can have read.
+
+    It lies just below the lowest position logged after the request, or is the
+    highest position if nothing was logged later. A producer clock that lags makes a
+    record look older than it is, so the newest record with an earlier time would let
+    requests see what came after them.
+    """
+    # Time runs backwards: each request meets the lowest position among later times.
+    later = logged.select(F.lit(0).alias("__all"), (F.unix_micros("log_ts") * -2).alias("__t"),
+                          (-F.col("seq")).alias("__seq"), F.lit(None).cast("bigint").alias("request_id"))
+    asked = requests.select(F.lit(0).alias("__all"), (F.unix_micros("requested_ts") * -2 - 1).alias("__t"),
+                            F.lit(None).cast("bigint").alias("__seq"), "request_id")
+    met = keyed_scan(later.unionByName(asked), "__all", "__t", {}, running_max={"lowest": F.col("__seq")})
+    highest = logged.select(F.max("seq")).scalar()
+    return met.where(F.col("request_id").isNotNull()).select(
+        "request_id", F.coalesce(-F.col("lowest") - 1, highest).alias("position"))
+
+
 def lookup_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each request answered with the pair as it stood when it was asked.
 
-    A request's position is the highest log position (flights or orders)
-    logged at or before its ``requested_ts``; log time is not in position
-    order, so this is a running maximum over time, computed as a split scan.
-    Its answer is then the aircraft's newest turnaround change at or before
-    that position: an as-of join, computed as a second scan per aircraft.
+    See ``request_positions`` for how much of the log a request saw. Its answer
+    is then the aircraft's newest turnaround change at or before that
+    position: an as-of join, computed as a scan per aircraft.
     """
     t = open_tables(spark, folder)
     history = _saved_history(t)
-    logged = (
-        t.flights.select("seq", "log_ts").unionByName(t.flight_orders.select("seq", "log_ts"))
-        .select(F.lit(0).alias("__all"), (F.unix_micros("log_ts") * 2).alias("__t"),
-                F.col("seq").alias("__seq"), F.lit(None).cast("bigint").alias("request_id"))
-    )
-    asked = t.lookup_requests.select(
-        F.lit(0).alias("__all"), (F.unix_micros("requested_ts") * 2 + 1).alias("__t"),
-        F.lit(None).cast("bigint").alias("__seq"), "request_id",
-    )
-    timeline = keyed_scan(logged.unionByName(asked), "__all", "__t", {}, running_max={"position": F.col("__seq")})
-    positions = timeline.where(F.col("request_id").isNotNull()).select("request_id", "position")
+    logged = t.flights.select("seq", "log_ts").unionByName(t.flight_orders.select("seq", "log_ts"))
+    positions = request_positions(logged, t.lookup_requests)
     requests = t.lookup_requests.join(positions, "request_id")
 
     changes = rs.turnaround_change_history(history)

@@ -72,15 +72,16 @@ def pair_sides(landings: DataFrame, departures: DataFrame) -> DataFrame:
 
 def refresh_turnarounds(landing_store: SnapshotStore, departure_store: SnapshotStore,
                         pair_store: SnapshotStore, history: DataFrame) -> DataFrame:
-    """Merge history rows above the saved mark into the three saved tables."""
+    """Merge new history rows into the saved sides, then pair them again.
+
+    Each side merges what lies above its own mark, so a run that stopped between two
+    writes is completed by the next one.
+    """
     side_schema = rs.latest_landings(history.limit(0)).schema
-    mark = landing_store.position()
-    new_rows = rows_after(history, mark)
-    landings = merge_side(landing_store.read(side_schema), new_rows, LANDING)
-    departures = merge_side(departure_store.read(side_schema), new_rows, DEPARTURE)
-    mark_after = high_water(new_rows, mark)
-    landing_store.write(landings, mark_after)
-    departure_store.write(departures, mark_after)
+    for store, side in ((landing_store, LANDING), (departure_store, DEPARTURE)):
+        mark = store.position()
+        new_rows = rows_after(history, mark)
+        store.write(merge_side(store.read(side_schema), new_rows, side), high_water(new_rows, mark))
     pairs = pair_sides(landing_store.read(side_schema), departure_store.read(side_schema))
     pair_store.write(pairs, landing_store.position())
     return pair_store.read(pairs.schema)

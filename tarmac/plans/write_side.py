@@ -16,7 +16,7 @@ from tarmac.operators.patch import (
     preview_patches,
 )
 from tarmac.operators.scan import DEFAULT_SPLIT_ROWS
-from tarmac.operators.validate import first_failure, rejected, validate
+from tarmac.operators.validate import rejected, validate
 from tarmac.plans.schema import FIELDS, HISTORY_COLUMNS, IMMUTABLE, order_rules, reserved_flight
 
 ORDER_COLUMNS = ["seq", "k", "log_ts", *FIELDS]
@@ -24,12 +24,12 @@ ORDER_COLUMNS = ["seq", "k", "log_ts", *FIELDS]
 
 def valid_orders(orders: DataFrame) -> DataFrame:
     """Orders whose direction is null, L or S and that leave the flight id unset."""
-    return validate(distinct_records(orders), order_rules()).select(*ORDER_COLUMNS)
+    return distinct_records(validate(orders, order_rules())).select(*ORDER_COLUMNS)
 
 
 def rejected_orders(orders: DataFrame) -> DataFrame:
     """Orders validation rejects, with the first rule broken ('lsk' before 'knr')."""
-    return rejected(distinct_records(orders), order_rules()).select("seq", "k", "LSK", "KNR", "reason")
+    return distinct_records(rejected(orders, order_rules())).select("seq", "k", "LSK", "KNR", "reason")
 
 
 def flight_records(flights: DataFrame) -> DataFrame:
@@ -83,8 +83,7 @@ def order_outcomes(flights: DataFrame, orders: DataFrame, split_rows: int = DEFA
 def outcomes_of_walk(orders: DataFrame, walk: DataFrame) -> DataFrame:
     """Outcomes of every distinct raw order, given a walk over the valid ones
     (with or without the stored records)."""
-    reasons = distinct_records(orders).withColumn("__why", first_failure(order_rules()))
-    refused = reasons.where(F.col("__why").isNotNull()).select(
+    refused = distinct_records(rejected(orders, order_rules(), "__why")).select(
         "seq", "k", F.concat(F.lit("rejected_"), F.col("__why")).alias("outcome")
     )
     walked = walk.where(F.col("outcome") != RECORD).select("seq", "k", "outcome")

@@ -63,6 +63,9 @@ def _value(variant: Column, f: JsonField) -> Column:
     return F.when(_present(variant, f.name) & _type_ok(variant, f), value)
 
 
+END_MARK = "end of message"
+
+
 def conform_messages(
     messages: DataFrame,
     fields: Sequence[JsonField],
@@ -84,7 +87,11 @@ def conform_messages(
     tombstone with all fields null.
     """
     payload = F.col(payload_col)
-    variant = F.try_parse_json(payload)
+    # The parser stops after the first value and ignores what follows. Inside an array with
+    # an end mark, text after the payload's value breaks the array or moves the mark.
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
+    ended = F.coalesce(F.try_variant_get(whole, "$[1]", "string") == END_MARK, F.lit(False))
+    variant = F.when(ended, F.try_variant_get(whole, "$[0]", "variant"))
     with_v = messages.withColumn("__v", variant)
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

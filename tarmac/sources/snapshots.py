@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -35,7 +36,10 @@ class SnapshotStore:
     def marks(self) -> DataFrame:
         try:
             return self.spark.read.schema(MARK_SCHEMA).parquet(self._marks)
-        except Exception:
+        except AnalysisException as error:
+            # Only a store that was never written is empty; any other error must not restart its versions.
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], MARK_SCHEMA)
 
     def latest_version(self) -> int | None:

@@ -3,6 +3,8 @@
 import random
 import tempfile
 
+import pytest
+
 from test_fold_model import frames, random_logs
 from tarmac.operators.changelog import compact, latest_by_key, up_to
 from tarmac.plans import maintenance
@@ -46,3 +48,30 @@ def test_compaction_keeps_current_flights(spark):
     cols = ["seq", "k", "FLA", "KKN", "KNR", "LSK", "SAA", "STT"]
     assert rows(latest_by_key(compacted, columns=cols)) == rows(latest_by_key(f, columns=cols))
     assert compacted.count() == f.select("k").distinct().count()
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_stopped_refresh_is_completed_by_the_next(spark, monkeypatch, writes):
+    flights, orders = random_logs(random.Random(33), 60, 100, keys=6)
+    history = ws.flight_history(*frames(spark, flights, orders)).cache()
+    mid = sorted(r.seq for r in history.collect())[len(flights) // 2]
+    root = tempfile.mkdtemp(prefix="tarmac-stopped-")
+    stores = [SnapshotStore(spark, f"{root}/{n}") for n in ("l", "s", "p")]
+    cut = up_to(history, mid)
+    for store, table in zip(stores, (rs.latest_landings(cut), rs.latest_departures(cut), rs.turnarounds(cut))):
+        store.write(table, mid)
+
+    write, done = SnapshotStore.write, []
+
+    def stopping(self, *args):
+        write(self, *args)
+        done.append(1)
+        if len(done) == writes:
+            raise InterruptedError
+
+    monkeypatch.setattr(SnapshotStore, "write", stopping)
+    with pytest.raises(InterruptedError):
+        maintenance.refresh_turnarounds(*stores, history)
+    monkeypatch.setattr(SnapshotStore, "write", write)
+    refreshed = maintenance.refresh_turnarounds(*stores, history)
+    assert rows(refreshed) == rows(rs.turnarounds(history).select(refreshed.columns))

@@ -23,6 +23,11 @@ MESSAGES = [
     (15, "flight_orders", "12", '{"KNR": "12"}'),                       # string id
     (16, "flight_orders", "12", '{}'),
     (17, "flights", None, GOOD),
+    (19, "flights", "12", GOOD + " trailing"),
+    (20, "flights", "12", GOOD + GOOD),
+    (21, "flights", "12", GOOD + "," + GOOD),
+    (22, "flights", "12", GOOD + "]"),
+    (23, "flights", "12", " " + GOOD + "\n"),                            # white space around it is fine
     (18, "flights", "12", GOOD.replace('"SAA": "SCH"', '"SAA": null')),  # required null
 ]
 
@@ -33,9 +38,9 @@ def test_reasons_and_typed_rows(spark):
     df = spark.createDataFrame([(i, ts, t, k, p) for i, t, k, p in MESSAGES], MESSAGE_SCHEMA)
     reasons = {r.msg_id: r.reason for r in ingest.message_rejects(df).collect()}
     assert reasons == {3: "topic", 4: "key", 5: "key", 7: "tombstone", 8: "json", 9: "json", 10: "missing",
-                       11: "type", 12: "type", 15: "type", 17: "key", 18: "missing"}
+                       11: "type", 12: "type", 15: "type", 17: "key", 18: "missing", 19: "json", 20: "json", 21: "json", 22: "json"}
     flights = {r.msg_id: r for r in ingest.conform_flight_messages(df).where("reason IS NULL").collect()}
-    assert set(flights) == {1, 2, 6, 13}
+    assert set(flights) == {1, 2, 6, 13, 23}
     assert flights[1].k == 12 and flights[1].KNR == 12 and flights[1].KKN == 7 and not flights[1].deleted
     assert flights[6].deleted and flights[6].FLA is None
     assert flights[13].KKN is None

@@ -25,6 +25,6 @@ def test_validation_is_a_filter_on_the_scan(spark, tmp_path):
     orders_df(spark, ORDERS).write.parquet(path)
     from tarmac.plans.schema import ORDER_LOG_SCHEMA
     orders = spark.read.schema(ORDER_LOG_SCHEMA).parquet(path)
-    text = ws.rejected_orders(orders)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in text or "Filter" in text
+    text = ws.valid_orders(orders)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNull(KNR)" in text.split("PushedFilters: ")[1].split("ReadSchema")[0]
     assert "Python" not in text

@@ -1,6 +1,6 @@
 """Lookup requests answered as of their request time equal a brute-force
-answer: the newest log position logged at or before the request, then the
-pair computed from the history up to that position."""
+answer: the pair computed from the history before anything logged after the
+request."""
 
 import datetime as dt
 
@@ -26,7 +26,7 @@ def test_requests_as_of_match_brute_force(spark):
     assert set(got) == {r.request_id for r in requests}
     for req in requests:
         at = micros(req.requested_ts)
-        position = max((s for ts, s in logged if ts <= at), default=None)
+        position = min((s - 1 for ts, s in logged if ts > at), default=max(s for _, s in logged))
         answer = got[req.request_id]
         assert answer.position == position
         pairs = model.pairs([h for h in history if position is not None and h["seq"] <= position])
@@ -35,3 +35,13 @@ def test_requests_as_of_match_brute_force(spark):
         if want is not None:
             assert answer.KNR_L == want["L"]["KNR"] and answer.KNR_S == want["S"]["KNR"]
             assert answer.STT_L == micros(want["L"]["STT"]) and answer.STT_S == micros(want["S"]["STT"])
+
+
+def test_a_lagging_clock_does_not_show_the_future(spark):
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    at = lambda minute: day + dt.timedelta(minutes=minute)
+    # Record 3 was logged after record 2, but its clock lags by an hour.
+    logged = spark.createDataFrame([(1, at(100)), (2, at(110)), (3, at(51)), (4, at(120))], "seq long, log_ts timestamp")
+    requests = spark.createDataFrame([(7, at(105)), (8, at(110)), (9, at(500)), (10, at(1))], "request_id long, requested_ts timestamp")
+    got = dict(tuple(r) for r in jobs.request_positions(logged, requests).collect())
+    assert got == {7: 1, 8: 3, 9: 4, 10: 0}

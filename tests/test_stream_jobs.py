@@ -30,11 +30,10 @@ def test_stream_equals_batch(spark, stream_name, batch_name):
     assert not d, d
 
 
-def test_turnaround_changes_end_in_the_table(spark):
+@pytest.mark.parametrize("increments", [1, 2, 5])
+def test_every_turnaround_change_is_emitted_however_the_log_is_cut(spark, monkeypatch, increments):
     folder = scale_dir("sf0.001")
-    changes = stream_jobs.stream_turnaround_changes(spark, folder).collect()
-    newest = {}
-    for r in sorted(changes, key=lambda r: (r.batch_id, r.seq)):
-        newest[r.KKN_L] = tuple(r)[2:]
-    table = {r.KKN_L: tuple(r) for r in jobs.turnarounds(spark, folder).collect()}
-    assert newest == table
+    monkeypatch.setattr(stream_jobs, "CHUNKS", increments)
+    changes = stream_jobs.stream_turnaround_changes(spark, folder).drop("batch_id")
+    want = jobs.turnaround_change_history(spark, folder).select(changes.columns)
+    assert not diff(normalize(spark_rows(changes)[1]), normalize(spark_rows(want)[1]))
