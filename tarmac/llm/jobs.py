@@ -99,7 +99,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document: a probability for each category, and whether it is toxic."""
     docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
-    known = sample_per_class(labels.select("doc_id", "toxic"), "toxic", F.col("doc_id"), TOXICITY_SAMPLE).join(docs, "doc_id")
+    # TOXICITY_SAMPLE bounds the sample, so it goes to the documents; their texts never move.
+    sample = sample_per_class(labels.select("doc_id", "toxic"), "toxic", F.col("doc_id"), TOXICITY_SAMPLE)
+    known = docs.join(F.broadcast(sample), "doc_id")
     says = {name: (F.col("toxic") == 1) & F.lower("text").rlike(rf"\b({'|'.join(terms)})\b") for name, terms in TOXIC_TERMS.items()}
     labelled = known.select("text", *(x.cast("int").alias(name) for name, x in says.items()), "toxic")
     found = predict_toxicity(docs, learn_toxicity(labelled, [*TOXIC_TERMS, "toxic"]))
