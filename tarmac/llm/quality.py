@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.linear import Linear, Rows, distinct, fit, sigmoid, training_rows
+from tarmac.llm.saving import saved
 from tarmac.llm.words import NOT_SPACE, Run, per_doc, runs, span_hashes, windows
 
 _B = np.arange(256)
@@ -156,6 +157,7 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return QualityModel(model, Linear(np.zeros(DIMS), 4.0))
     share = _sample_shares(found, known, sample)
     chosen = docs.select(text.alias("text"), row.alias("row")).mapInArrow(partial(_chosen, known=known, share=share), "text string, good double")
+    chosen = saved(chosen, "quality-sample")  # else every task would hold two Python workers, one for each step
     rows, target = training_rows(chosen, "text", ["good"], _features, NOT_SPACE)
     return QualityModel(model, fit(rows, target["good"], DIMS))
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK = 1 << 21
+CHUNK = 1 << 19
 
 _BYTES = np.arange(256)
 #: Bytes of words between ASCII white space.
