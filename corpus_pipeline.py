@@ -42,8 +42,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for; a row per copy."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    return repeat_copies(mix_sources(sized, "_words")).select(docs.columns)
+    # Rows are numbered and saved, so that the mix sorts sizes alone and texts move once at most.
+    rows = saved(docs.withColumns({"_row_id": F.monotonically_increasing_id(), "_words": word_count(F.col("text"))}), "numbered")
+    taken = mix_sources(rows.select("_row_id", "_words", "doc_id", "source"), "_words").where("copies > 0").select("_row_id", "copies")
+    return repeat_copies(rows.join(saved(taken, "copies"), "_row_id")).select(docs.columns)
 
 
 STAGES = [
