@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.components import connected
 from tarmac.llm.saving import saved
-from tarmac.llm.words import LOWER, NOT_SPACE, Run, mix, runs, span_hashes, windows
+from tarmac.llm.words import LOWER, NOT_SPACE, Run, mix, runs, small_batches, span_hashes, windows
 
 #: Shingles are counted in this many bins to tell common from rare ones. Sharing a bin makes a rare
 #: shingle look common, which costs time but changes no result.
@@ -79,7 +79,7 @@ def shingle_ranks(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
         return pd.DataFrame({"slice": rows["slice"][:1], "lot": rows["lot"][:1], "counts": [total.tobytes()]})
 
     schema = "slice int, lot int, counts binary"
-    counts = docs.select(text_col).mapInArrow(count, schema)
+    counts = docs.select(text_col).transform(small_batches).mapInArrow(count, schema)
     for keys in (["slice", "lot"], ["slice"]):  # two steps, so that no group holds a part of every task
         counts = counts.groupBy(*keys).applyInPandas(add, schema)
     totals = np.zeros(BINS, np.int64)
@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema[id_col].dataType.simpleString()
     ranks = spark.sparkContext.broadcast(shingle_ranks(docs.select(text.alias("text")), "text", size))  # BINS bytes
 
-    sets = saved(docs.select(text.alias("text"), F.col(f"`{id_col}`").alias("id"), row.alias("row")).mapInArrow(
+    sets = saved(docs.select(text.alias("text"), F.col(f"`{id_col}`").alias("id"), row.alias("row")).transform(small_batches).mapInArrow(
         partial(_prefixes, size=size, percent=percent, ranks=ranks),
         f"id {kind}, row long, n long, f1 long, f2 long, prefix array<long>"), "shingle-prefixes")
     classes = saved(sets.where("n > 0").groupBy("n", "f1", "f2").agg(
@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         """The full shingle set of each node."""
         named = saved(nodes.join(classes.select("node", "row", "f1", "f2"), "node"), "compared")
         wanted = spark.sparkContext.broadcast(_bits(named))
-        found = docs.select(text.alias("text"), row.alias("row")).mapInArrow(
+        found = docs.select(text.alias("text"), row.alias("row")).transform(small_batches).mapInArrow(
             partial(_sets, size=size, ranks=ranks, wanted=wanted), "row long, f1 long, f2 long, shingles binary")
         return saved(found.join(named, ["row", "f1", "f2"]).select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
 
@@ -236,7 +236,7 @@ def _links(meetings: DataFrame, whole: Callable[[DataFrame], DataFrame], percent
         sets = whole(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
         b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        return saved(pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(partial(_similar, percent=percent), "a long, b long"), "links")
+        return saved(pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").transform(small_batches).mapInArrow(partial(_similar, percent=percent), "a long, b long"), "links")
 
     crowded = saved(meetings.groupBy("place").agg(F.count("*").alias("k")).where(F.col("k") > CROWD).select("place"), "crowded-places")
     crowd = saved(meetings.join(crowded, "place"), "crowd")

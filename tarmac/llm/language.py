@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.linear import Linear, Rows, distinct, fit, sigmoid, training_rows
-from tarmac.llm.words import LOWER, NOT_SPACE, Run, runs
+from tarmac.llm.words import LOWER, NOT_SPACE, Run, runs, small_batches
 
 #: Closely related languages by family. A language not named here is a family of its own.
 FAMILIES = {
@@ -101,7 +101,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, lang_pred string, family string, score double"
-    return docs.select(id_col, text_col, lettered.alias("_lettered")).mapInArrow(predict, schema)
+    return docs.select(id_col, text_col, lettered.alias("_lettered")).transform(small_batches).mapInArrow(predict, schema)
 
 
 def _predict(model: LanguageModel, keys: np.ndarray, bounds: np.ndarray, lettered: np.ndarray):

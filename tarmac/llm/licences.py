@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.linear import Rows, calibrate, fit, sigmoid
-from tarmac.llm.words import ALPHANUMERIC, LOWER, Run, lines, longer, mix, runs, span_hashes
+from tarmac.llm.words import ALPHANUMERIC, LOWER, Run, lines, longer, mix, runs, small_batches, span_hashes
 
 #: Usual wordings of notices, by licence family.
 TEMPLATES = {
@@ -178,5 +178,5 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
                     [id_col, "paragraph", "family", "probability", "overlap", "confirmed"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
+    return docs.select(id_col, text_col).transform(small_batches).mapInArrow(
         find, f"`{id_col}` {kind}, paragraph long, family string, probability double, overlap double, confirmed boolean")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tarmac.llm.words import Run, runs
+from tarmac.llm.words import Run, runs, small_batches
 
 
 _LEAST_STEPS = 400
@@ -122,7 +122,7 @@ def training_rows(docs: DataFrame, text: str, labels: list[str], features: Calla
                                                  ["_index", "_value", *labels])
 
     kinds = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in labels]
-    found = docs.select(text, *labels).mapInArrow(hashed, ", ".join(["_index binary", "_value binary", *kinds])).toPandas()
+    found = docs.select(text, *labels).transform(small_batches).mapInArrow(hashed, ", ".join(["_index binary", "_value binary", *kinds])).toPandas()
     index = [np.frombuffer(x, np.int32) for x in found["_index"]]
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in index])]).astype(np.int64)
     value = [np.frombuffer(x, np.float32) for x in found["_value"]]

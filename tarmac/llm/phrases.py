@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.saving import saved
-from tarmac.llm.words import ALPHANUMERIC, LOWER, runs, span_hashes
+from tarmac.llm.words import ALPHANUMERIC, LOWER, runs, small_batches, span_hashes
 
 #: Characters of benchmark text searched for in one pass over the index; more text takes more passes.
 PASS_CHARS = 8_000_000
@@ -36,7 +36,7 @@ def index_positions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"ids array<{kind}>, n_words array<long>, words binary, counts binary, positions binary"
-    blocks = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id")).mapInArrow(_blocks, schema)
+    blocks = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id")).transform(small_batches).mapInArrow(_blocks, schema)
     return saved(blocks.withColumn("block", F.monotonically_increasing_id()), "word-positions")
 
 
@@ -100,7 +100,7 @@ def find_passages(index: DataFrame, passages: DataFrame, id_col: str = "item_id"
     for k in range(passes):
         some = passages.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k)
         windows = spark.sparkContext.broadcast(passage_windows(some.toArrow(), size))  # about PASS_CHARS characters
-        hits = index.select("block", "n_words", "words", "counts", "positions").mapInArrow(
+        hits = index.select("block", "n_words", "words", "counts", "positions").transform(small_batches).mapInArrow(
             partial(_search, windows=windows, reach=reach, kind=index.sparkSession.createDataFrame([], schema).schema["item"].dataType), schema)
         found = hits if found is None else found.union(hits)
     return found

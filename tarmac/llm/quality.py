@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tarmac.llm.linear import Linear, Rows, distinct, fit, sigmoid, training_rows
 from tarmac.llm.saving import saved
-from tarmac.llm.words import NOT_SPACE, Run, per_doc, runs, span_hashes, windows
+from tarmac.llm.words import NOT_SPACE, Run, per_doc, runs, small_batches, span_hashes, windows
 
 _B = np.arange(256)
 _UPPER = (_B >= 0x41) & (_B <= 0x5A)
@@ -145,7 +145,7 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.col(f"`{text_col}`")
     row = F.xxhash64(F.col(f"`{id_col}`"), text)
-    voted = docs.select(row.alias("row"), text.alias("text")).mapInArrow(_votes, "row long, votes long")
+    voted = docs.select(row.alias("row"), text.alias("text")).transform(small_batches).mapInArrow(_votes, "row long, votes long")
     found = voted.groupBy("votes").count().toPandas()
     codes = found["votes"].to_numpy(np.int64)
     patterns = codes[:, None] // 3 ** np.arange(len(LABELLERS)) % 3
@@ -156,7 +156,7 @@ def learn_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     if not known:
         return QualityModel(model, Linear(np.zeros(DIMS), 4.0))
     share = _sample_shares(found, known, sample)
-    chosen = docs.select(text.alias("text"), row.alias("row")).mapInArrow(partial(_chosen, known=known, share=share), "text string, good double")
+    chosen = docs.select(text.alias("text"), row.alias("row")).transform(small_batches).mapInArrow(partial(_chosen, known=known, share=share), "text string, good double")
     chosen = saved(chosen, "quality-sample")  # else every task would hold two Python workers, one for each step
     rows, target = training_rows(chosen, "text", ["good"], _features, NOT_SPACE)
     return QualityModel(model, fit(rows, target["good"], DIMS))
@@ -202,4 +202,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
     from pyspark.sql.types import DoubleType, StructType
 
-    return kept.mapInArrow(score, StructType([*kept.schema.fields]).add("quality", DoubleType()))
+    return kept.transform(small_batches).mapInArrow(score, StructType([*kept.schema.fields]).add("quality", DoubleType()))

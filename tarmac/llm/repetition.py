@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarmac.llm.words import LEADING, Run, lines, longer, mix, per_doc, runs, span_hashes
+from tarmac.llm.words import LEADING, Run, lines, longer, mix, per_doc, runs, small_batches, span_hashes
 
 #: Largest share of a text's word characters that may lie in n-grams seen earlier in it.
 MAX_NGRAM_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
@@ -45,7 +45,7 @@ def repetition_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             for run in runs(batch.column(1)):
                 yield _judge(run, batch.column(0).slice(run.first_doc, run.docs), id_col)
 
-    return docs.select(id_col, text_col).mapInArrow(judge, schema)
+    return docs.select(id_col, text_col).transform(small_batches).mapInArrow(judge, schema)
 
 
 def _judge(run: Run, ids: pa.Array, id_col: str) -> pa.RecordBatch:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tarmac.llm.linear import Linear, Rows, associated, distinct, fit, sigmoid, training_rows
-from tarmac.llm.words import ALPHANUMERIC, LOWER, Run, runs, span_hashes
+from tarmac.llm.words import ALPHANUMERIC, LOWER, Run, runs, small_batches, span_hashes
 
 DIMS = 1 << 20
 #: Standard errors by which a feature must tell the classes apart to be used.
@@ -96,4 +96,4 @@ def predict_toxicity(docs: DataFrame, model: ChainModel, id_col: str = "doc_id",
     schema = StructType([docs.schema[id_col]])
     for name in model.categories:
         schema = schema.add(name, DoubleType())
-    return docs.select(id_col, text_col).mapInArrow(predict, schema)
+    return docs.select(id_col, text_col).transform(small_batches).mapInArrow(predict, schema)

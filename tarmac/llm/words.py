@@ -13,8 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 CHUNK = 1 << 19
+#: Bytes of rows that a task hands to Python at once. A longer row goes by itself.
+BATCH = 1 << 22
 
 _BYTES = np.arange(256)
 #: Bytes of words between ASCII white space.
@@ -61,6 +64,15 @@ class Lines(NamedTuple):
     lines: np.ndarray  # document d has lines[d]:lines[d + 1] of them
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df`` itself, after its session is told to hand rows to Python in batches of ``BATCH`` bytes.
+
+    By default a batch holds up to 64 MB, which tasks keep several times over, in the JVM and in Python.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+    return df
+
+
 def lines(run: Run) -> Lines:
     breaks = np.flatnonzero(run.data == 0x0A)
     start = np.unique(np.concatenate([run.bounds[:-1], breaks + 1]))
