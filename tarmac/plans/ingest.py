@@ -73,10 +73,3 @@ def new_log_rows(flights: DataFrame, orders: DataFrame, messages: DataFrame) ->
         "seq", "k", F.lit(None).cast("timestamp").alias("log_ts"), *FIELDS
     )
     return new_flights.select(*flights.columns), new_orders.select(*orders.columns)
-
-
-def extend_logs(flights: DataFrame, orders: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flight and order logs with accepted messages appended after every
-    existing record, in message order."""
-    new_flights, new_orders = new_log_rows(flights, orders, messages)
-    return flights.unionByName(new_flights), orders.unionByName(new_orders)

@@ -65,8 +65,6 @@ REQUEST_SCHEMA = StructType(
 
 HISTORY_COLUMNS = ["seq", "k", "deleted", *FIELDS]
 
-TURNAROUND_COLUMNS = [f"{c}_{s}" for s in DIRECTIONS for c in ["KKN", *PAIR_COLUMNS]]
-
 # Topics of serialized messages.
 FLIGHT_TOPIC = "flights"
 ORDER_TOPIC = "flight_orders"
