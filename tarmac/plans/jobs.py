@@ -166,7 +166,9 @@ def turnarounds_from_flight_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def turnaround_lookup(spark: SparkSession, folder: str, aircraft: int = DEFAULT_AIRCRAFT) -> DataFrame:
-    return rs.turnaround_lookup(_saved_pairs(open_tables(spark, folder)), aircraft)
+    """The pair of one aircraft, from its own records alone."""
+    own = _history(open_tables(spark, folder)).where(F.col("KKN") == aircraft)
+    return rs.turnaround_lookup(rs.turnarounds(own), aircraft)
 
 
 def turnaround_lookup_by_flight(spark: SparkSession, folder: str, flight_id: int = DEFAULT_FLIGHT_ID) -> DataFrame:
