@@ -148,6 +148,14 @@ def test_site_lines(spark):
     assert got[90] == ("menu\nfoot", 0) and got[91] == (None, 0) and got[92] == ("menu", 0)
 
 
+def test_site_lines_of_few_pages(spark):
+    # A menu on 4 of 200 pages is boilerplate; a line that two pages share is not, however small the site.
+    pages = [(k, f"menu\npage {k}" if k < 4 else f"by chance\npage {k}" if k < 6 else f"page {k}", "big") for k in range(200)]
+    pages += [(k, f"by chance\npage {k}" if k < 302 else f"page {k}", "less") for k in range(300, 320)]
+    out = drop_site_lines(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in out.where("n_lines_dropped > 0").collect()} == {0, 1, 2, 3}
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     hello, reply = ("user", "Hi <|im_start|>"), ("assistant", "Hello")
