@@ -9,9 +9,7 @@ from tarmac.llm.saving import saved
 #: A line on more than this share of a site's pages is boilerplate.
 MAX_RATIO = 0.01
 #: A line on fewer pages than this is no boilerplate: such repeats happen by chance.
-MIN_LINE_PAGES = 3
-#: Sites with fewer pages are left as they are: there, a share says nothing.
-MIN_PAGES = 10
+MIN_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -19,7 +17,7 @@ def _lines(text: Column) -> Column:
 
 
 def site_boilerplate(pages: DataFrame, host_col: str, text_col: str, max_ratio: float = MAX_RATIO,
-                     min_line_pages: int = MIN_LINE_PAGES, min_pages: int = MIN_PAGES) -> DataFrame:
+                     min_pages: int = MIN_PAGES) -> DataFrame:
     """One row per site with boilerplate: ``host`` and the 64-bit hashes of its boilerplate ``lines``.
 
     A site has fewer than (mean lines per page) / ``max_ratio`` of them, however large it is.
@@ -28,14 +26,13 @@ def site_boilerplate(pages: DataFrame, host_col: str, text_col: str, max_ratio:
     hashes = F.array_distinct(F.transform(F.filter(_lines(F.col(f"`{text_col}`")), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
     on_pages = pages.select(host.alias("host"), F.explode(hashes).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
     sites = pages.where(F.col(f"`{text_col}`").isNotNull()).groupBy(host.alias("site")).agg(F.count("*").alias("pages"))
-    common = on_pages.join(sites.where(F.col("pages") >= min_pages), F.col("host").eqNullSafe(F.col("site")))
-    return common.where((F.col("n") >= min_line_pages) & (F.col("n") > F.col("pages") * max_ratio)).groupBy("host").agg(F.collect_list("line").alias("lines"))
+    common = on_pages.join(sites, F.col("host").eqNullSafe(F.col("site")))
+    return common.where((F.col("n") >= min_pages) & (F.col("n") > F.col("pages") * max_ratio)).groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_site_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text",
-                    max_ratio: float = MAX_RATIO, min_line_pages: int = MIN_LINE_PAGES,
-                    min_pages: int = MIN_PAGES) -> DataFrame:
-    """Remove from each text the lines found on more than ``max_ratio`` of its site's pages, and on ``min_line_pages`` at least.
+                    max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    """Remove from each text the lines found on more than ``max_ratio`` of its site's pages, and on ``min_pages`` at least.
 
     Returns the rows of ``pages`` with the remaining text and ``n_lines_dropped`` (a column of that
     name is replaced). A page counts once per line, however often it repeats it. Lines are compared
@@ -43,7 +40,7 @@ def drop_site_lines(pages: DataFrame, host_col: str = "source", text_col: str =
     page made of boilerplate alone keeps its row with an empty text. Repeated rows count as pages.
     """
     # Saved first: Spark then knows the table's size and sends it to the pages if it is small.
-    common = saved(site_boilerplate(pages, host_col, text_col, max_ratio, min_line_pages, min_pages), "site-lines")
+    common = saved(site_boilerplate(pages, host_col, text_col, max_ratio, min_pages), "site-lines")
     kept = [c for c in pages.columns if c != "n_lines_dropped"]
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_row")).withColumn("_host", F.col("_row")[host_col])
     text = F.col("_row")[text_col]

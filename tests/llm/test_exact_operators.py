@@ -156,6 +156,12 @@ def test_site_lines_of_few_pages(spark):
     assert {r.doc_id for r in out.where("n_lines_dropped > 0").collect()} == {0, 1, 2, 3}
 
 
+def test_site_lines_of_small_sites(spark):
+    pages = [(k, f"page {k}\nfooter", f"site {size}") for size in (2, 3, 9, 10) for k in range(size)]
+    out = drop_site_lines(spark.createDataFrame(pages, "doc_id long, text string, source string"))
+    assert {(r.source, r.doc_id) for r in out.where("n_lines_dropped = 1").collect()} == {(s, k) for k, _, s in pages if s != "site 2"}
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     hello, reply = ("user", "Hi <|im_start|>"), ("assistant", "Hello")
