@@ -15,9 +15,18 @@ from tarmac.llm.saving import saved
 from tarmac.llm.sitelines import drop_site_lines
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not in ``ids``. Saved first, so that a short list is sent to the documents, not they to it."""
-    return docs.join(saved(ids.toDF("doc_id").where("doc_id is not null"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _named(docs: DataFrame) -> DataFrame:
+    """Saved documents with ``_row``, which names each row by its place in the files, also where ids are null or repeated.
+
+    Rows sort by ``doc_id``, those without one last.
+    """
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.col("_metadata.file_path").alias("file"),
+                                            F.col("_metadata.row_index").alias("place")))
+
+
+def _without(named: DataFrame, rows: DataFrame) -> DataFrame:
+    """Documents whose ``_row`` is not in ``rows``. Saved first, so that a short list is sent to the documents, not they to it."""
+    return named.join(saved(rows.toDF("_row"), "dropped"), "_row", "left_anti").drop("_row")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +40,15 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    return _without(docs, near_duplicates(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id"))
+    """Of each group of near-duplicates keep one row: that with the smallest id, if any has one."""
+    named = _named(docs)
+    return _without(named, near_duplicates(named, "_row", size=5, percent=80).where("_row != component_id").select("_row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that largely repeat benchmark items."""
-    return _without(docs, benchmark_overlap(docs, read(spark, folder, "benchmark")).where("contaminated").select("id"))
+    named = _named(docs)
+    return _without(named, benchmark_overlap(named, read(spark, folder, "benchmark"), "_row").where("contaminated").select("id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -75,9 +75,9 @@ def is_contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``contamination`` of documents by benchmark items, with ``contaminated``."""
-    index = index_positions(docs)
+    index = index_positions(docs, id_col)
     return contamination(index, find_passages(index, benchmark)).withColumn("contaminated", is_contaminated())
 
 
