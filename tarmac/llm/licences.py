@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +40,10 @@ UNKNOWN = ["All rights reserved", "The terms of the license are confidential", "
 
 DIMS = 1 << 18
 MAX_GRAM = 3
+#: Words that are judged at once. A longer paragraph is read in windows of this size, one every ``STEP`` words,
+#: as a notice would count for little among hundreds of other words.
+WINDOW = 24
+STEP = 8
 _VARIANTS = 40
 
 
@@ -47,22 +52,28 @@ class Grams(NamedTuple):
     keys: np.ndarray
 
 
+def _windows(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping windows that cover paragraphs of the words first[p]:last[p]: each one's paragraph, first and last word."""
+    count = 1 + np.maximum(-(-(last - first - WINDOW) // STEP), 0)
+    paragraph = np.repeat(np.arange(len(first)), count)
+    step = np.arange(len(paragraph)) - np.repeat(np.cumsum(count) - count, count)
+    start = np.maximum(np.minimum(first[paragraph] + step * STEP, last[paragraph] - WINDOW), first[paragraph])
+    return paragraph, start, np.minimum(start + WINDOW, last[paragraph])
+
+
 def _grams(run: Run, first: np.ndarray, last: np.ndarray, active: np.ndarray | None = None) -> Grams:
-    """Hashed sequences of one to ``MAX_GRAM`` words of paragraphs, without those not ``active``."""
+    """Hashed sequences of one to ``MAX_GRAM`` words of paragraphs, which may overlap, without those not ``active``."""
     words = span_hashes(run.data, run.start, run.end, LOWER)
-    paragraph = np.repeat(np.arange(len(first)), last - first)
-    ends = np.repeat(last, last - first)
-    at = np.arange(len(paragraph)) + np.repeat(first - np.concatenate([[0], np.cumsum(last - first)[:-1]]).astype(np.int64), last - first)
     grams, keys, owners = words, [], []
     for n in range(1, MAX_GRAM + 1):
         grams = words if n == 1 else longer(grams, words, n)
-        inside = at + n <= ends
-        key = (mix(grams[at[inside]] + np.uint64(n)) >> np.uint64(46)).astype(np.int64)
-        owner = paragraph[inside]
-        if active is not None:
-            owner, key = owner[active[key]], key[active[key]]
-        keys.append(key)
-        owners.append(owner)
+        key = (mix(grams + np.uint64(n)) >> np.uint64(46)).astype(np.int64)
+        used = np.arange(len(key)) if active is None else np.flatnonzero(active[key])
+        start = np.searchsorted(used, first)
+        size = np.maximum(np.searchsorted(used, last - n + 1) - start, 0)
+        at = np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)
+        keys.append(key[used[at]])
+        owners.append(np.repeat(np.arange(len(first)), size))
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     found = np.unique(owners * DIMS + keys)
     return Grams(np.searchsorted(found, np.arange(len(first) + 1) * DIMS), found % DIMS)
@@ -92,12 +103,13 @@ class LicenceModel(NamedTuple):
     slope: np.ndarray  # calibration of each family
     offset: np.ndarray
     templates: list[tuple[int, set[int]]]  # family and features of each wording
+    markers: np.ndarray  # a feature of each wording that ordinary paragraphs seldom have
 
 
 def learn_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 400, seed: int = 5) -> LicenceModel:
     """Fit one logistic regression per family on varied templates, against ordinary paragraphs.
 
-    Variants lose words and stand among words of the corpus. ``sample`` bounds the documents, in expectation,
+    Variants lose words and stand among words of the corpus, as in a window of a longer paragraph. ``sample`` bounds the documents, in expectation,
     whose paragraphs teach the unknown class, beside sentences that only speak of licences. A third of the
     texts is held out to turn margins into probabilities.
     """
@@ -107,14 +119,27 @@ def learn_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     paragraphs = [r[0] for r in drawn.select(F.explode(F.slice(F.split(text, "\n"), 1, 50)).alias("p")).where("length(p) between 1 and 2000").collect()]
     rng = np.random.default_rng(seed)
     fillers = " ".join(paragraphs[:2000]).split() or ["text"]
-    around = lambda: [fillers[k] for k in rng.integers(0, len(fillers), rng.integers(0, 9))]
+
+    def among(words: list[str]) -> str:
+        """The words at a random place among others, in a window at most."""
+        before = rng.integers(0, max(WINDOW - len(words), 0) + 1)
+        after = rng.integers(0, max(WINDOW - len(words) - before, 0) + 1)
+        draw = lambda n: [fillers[k] for k in rng.integers(0, len(fillers), n)]
+        return " ".join([*draw(before), *words, *draw(after)])
+
+    def stretch(text: str) -> str:
+        words = text.split()
+        start = rng.integers(0, max(len(words) - WINDOW, 0) + 1)
+        return " ".join(words[start : start + WINDOW])
+
     families = sorted(TEMPLATES)
-    made = [(family, " ".join([*around(), *(w for w in wording.split() if rng.random() > 0.08), *around()]) if k else wording)
+    made = [(family, among([w for w in wording.split() if rng.random() > 0.08]) if k else wording)
             for family in families for wording in TEMPLATES[family] for k in range(_VARIANTS)]
     wordings = [(families.index(f), grams) for f in families for grams in _texts(TEMPLATES[f])[1]]
+    paragraphs = [stretch(p) for p in paragraphs]
     _, known = _texts(paragraphs)
     plain = [p for p, own in zip(paragraphs, known) if _overlap(own, wordings)[0] < 0.4]
-    made += [("", " ".join([*around(), sentence, *around()])) for sentence in UNKNOWN for _ in range(_VARIANTS // 2)] + [("", p) for p in plain]
+    made += [("", among(sentence.split())) for sentence in UNKNOWN for _ in range(_VARIANTS // 2)] + [("", p) for p in plain]
     rows, _ = _texts([x for _, x in made])
     truth, held = np.array([x for x, _ in made]), rng.random(len(made)) < 1 / 3
     models = []
@@ -127,7 +152,9 @@ def learn_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = np.full(DIMS, -1, np.int32)
     index[active] = np.arange(len(active))
     bias, slope, offset = (np.array(x) for x in zip(*((m.bias, a, b) for m, a, b in models)))
-    return LicenceModel(families, index, weights[active], bias, slope, offset, wordings)
+    common = Counter(key for own in known for key in own)
+    markers = np.array([min(grams, key=lambda key: (common[key], key)) for _, grams in wordings])
+    return LicenceModel(families, index, weights[active], bias, slope, offset, wordings, markers)
 
 
 def _overlap(own: set[int], templates: list[tuple[int, set[int]]], family: int | None = None) -> tuple[float, int]:
@@ -137,12 +164,13 @@ def _overlap(own: set[int], templates: list[tuple[int, set[int]]], family: int |
 
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text",
                   min_probability: float = 0.5, min_overlap: float = 0.6) -> DataFrame:
-    """Paragraphs (lines with a word) that state a licence, in every whole text.
+    """Paragraphs (lines with a word) that state a licence, in every whole text and anywhere in a paragraph.
 
     Returns the id, ``paragraph`` (its number among the text's lines with a word, from 0), ``family``,
-    ``probability``, ``overlap`` (the share of the closest wording of that family found in the paragraph) and
-    ``confirmed`` (``overlap`` is at least ``min_overlap``). Paragraphs for which no family reaches
-    ``min_probability`` are of unknown class and give no row; so do null and empty texts. Repeated rows give
+    ``probability``, ``overlap`` (the share of the closest wording of that family found there) and
+    ``confirmed`` (``overlap`` is at least ``min_overlap``). Long paragraphs are judged by their best window: a confirmed one if
+    there is any, then the most probable. Paragraphs for which no family reaches
+    ``min_probability``, and that have no wording in full, are of unknown class and give no row; so do null and empty texts. Repeated rows give
     repeated results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few thousand features and the wordings
@@ -153,24 +181,40 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
         every = np.zeros(DIMS, bool)
         for _, grams in m.templates:
             every[list(grams)] = True
+        marks = np.zeros(DIMS, bool)
+        marks[m.markers] = True
         for batch in batches:
             for run in runs(batch.column(1), ALPHANUMERIC):
                 found = lines(run)
-                grams = _grams(run, found.first, found.last, active | every)
-                # A paragraph without a word sequence of any wording can't be a notice of a known family.
+                paragraph, first, last = _windows(found.first, found.last)
+                grams = _grams(run, first, last, active | every)
+                # A window without a word sequence of any wording can't hold a notice of a known family.
                 some = np.flatnonzero(np.diff(grams.bounds) > 0)
                 if not len(some):
                     continue
-                rows = _rows(grams, found.last - found.first)
+                rows = _rows(grams, last - first)
                 used = np.where(m.index[rows.index] >= 0, rows.value, 0.0)[:, None] * m.weights[m.index[rows.index]]
                 sums = np.concatenate([np.zeros((1, len(m.families))), np.cumsum(used, 0)])
                 margin = sums[rows.bounds[some + 1]] - sums[rows.bounds[some]] + m.bias
                 chance = sigmoid(margin * m.slope + m.offset)
-                best = chance.argmax(1)
-                sure = chance[np.arange(len(some)), best]
-                doc = np.searchsorted(found.lines, some, "right") - 1
-                hits = [(d, p - found.lines[d], m.families[f], c, _overlap(set(grams.keys[grams.bounds[p] : grams.bounds[p + 1]].tolist()), m.templates, f)[0])
-                        for d, p, f, c in zip(doc, some, best, sure) if c >= min_probability]
+                family = chance.argmax(1)
+                sure = chance[np.arange(len(some)), family]
+                # A whole wording counts however sure the classifier is, and can only be where its marker is.
+                marked = np.concatenate([[0], np.cumsum(marks[grams.keys])])
+                marked = marked[grams.bounds[some + 1]] > marked[grams.bounds[some]]
+                best = {}
+                for k in np.flatnonzero((sure >= min_probability) | marked):
+                    w, f, c = some[k], family[k], sure[k]
+                    own = set(grams.keys[grams.bounds[w] : grams.bounds[w + 1]].tolist())
+                    if c >= min_probability:
+                        o = _overlap(own, m.templates, f)[0]
+                    else:
+                        o, f = _overlap(own, m.templates)
+                        c = chance[k, f]
+                    if c >= min_probability or o == 1:
+                        best[paragraph[w]] = max(best.get(paragraph[w], (False,)), (o >= min_overlap, c, o, f))
+                doc = np.searchsorted(found.lines, list(best), "right") - 1
+                hits = [(d, p - found.lines[d], m.families[f], c, o) for d, (p, (_, c, o, f)) in zip(doc, best.items())]
                 d, p, f, c, o = zip(*hits) if hits else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(run.first_doc, run.docs).take(pa.array(d, pa.int64())), pa.array(p, pa.int64()), pa.array(f, pa.string()),

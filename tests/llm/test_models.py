@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from conftest import scale_dir
 from tarmac.llm import jobs
 from tarmac.llm.language import identify_languages, learn_languages
-from tarmac.llm.licences import find_licences, learn_licences
+from tarmac.llm.licences import TEMPLATES, find_licences, learn_licences
 from tarmac.llm.quality import learn_quality, score_quality
 from tarmac.llm.toxicity import learn_toxicity, predict_toxicity
 
@@ -76,3 +76,13 @@ def test_licence_notices(spark, docs, odd):
     assert find_licences(odd, model).where("confirmed").count() == 0
     stated = docs.where(F.col("text").rlike("(?i)(apache|mit|general public) licen[sc]e|cc by")).select("doc_id").distinct()
     assert find_licences(docs, model).where("confirmed").select("doc_id").distinct().exceptAll(stated).count() == 0
+
+
+def test_licence_notices_inside_long_paragraphs(spark, docs):
+    model = learn_licences(docs)
+    words = " ".join(r.text for r in docs.where("text not rlike '(?i)licen[sc]e|cc by'").orderBy("doc_id").limit(100).collect()).split()
+    notices = [(family, wordings[0], size) for family, wordings in TEMPLATES.items() for size in (50, 200, 1000)]
+    rows = [(k, " ".join([*words[k : k + size // 2], notice, *words[k + size // 2 : k + size]])) for k, (_, notice, size) in enumerate(notices)]
+    rows += [(-1 - k, " ".join(words[k : k + 1000])) for k in range(0, 5000, 1000)]
+    found = find_licences(spark.createDataFrame(rows, "doc_id long, text string"), model).where("confirmed").collect()
+    assert {(r.doc_id, r.family) for r in found} == {(k, family) for k, (family, _, _) in enumerate(notices)}
