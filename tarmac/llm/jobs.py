@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tarmac.llm.infill import fill_in_middle, restore_text
 from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.language import identify_languages, learn_languages
 from tarmac.llm.licences import find_licences, learn_licences
 from tarmac.llm.linear import sample_per_class
 from tarmac.llm.mixing import mix_sources, word_count
 from tarmac.llm.phrases import contamination, find_passages, index_positions
+from tarmac.llm.prefixes import ends_digest, prefix_tree
 from tarmac.llm.quality import learn_quality, score_quality
 from tarmac.llm.repetition import repetition_rules
 from tarmac.llm.saving import saved
+from tarmac.llm.sharding import shard_rows
 from tarmac.llm.sitelines import drop_site_lines
 from tarmac.llm.toxicity import learn_toxicity, predict_toxicity
 
@@ -112,3 +115,26 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph of a document that states a licence, with the licence's family."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return find_licences(docs, learn_licences(docs))
+
+
+def infill_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for infilling, with digests of the result and of the text rebuilt from it."""
+    made = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document: shards hold nearly equal bytes, and equal texts share one."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    dealt = shard_rows(saved(docs, "document-sizes"), group_col="text_hash")
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """Every common beginning of conversations (``conv_id`` and ``turns``), what it saves, and a digest of the ids that end there."""
+    tree = prefix_tree(conversations)
+    known = tree.nodes.join(ends_digest(tree.ends), ["conv_id", "depth"], "left")
+    return known.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
