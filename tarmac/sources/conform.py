@@ -63,7 +63,20 @@ def _value(variant: Column, f: JsonField) -> Column:
     return F.when(_present(variant, f.name) & _type_ok(variant, f), value)
 
 
-END_MARK = "end of message"
+def with_variant(messages: DataFrame, payload: Column, name: str) -> DataFrame:
+    """Add ``name``, the payload as a variant; null unless the payload is one JSON value and nothing else.
+
+    The parser stops after the first value and ignores what follows. So the payload is parsed
+    inside an array that ends with a digest of the payload, which no payload can hold itself: text
+    after the value breaks the array or moves the digest. The result is generated as a row, not
+    computed as a column, so that each use of it reads the value instead of parsing again.
+    """
+    mark = F.sha2(payload, 256)
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
+    parsed = messages.select("*", F.explode(F.array(F.struct(mark.alias("mark"), whole.alias("whole")))).alias(name))
+    ended = F.try_variant_get(F.col(f"{name}.whole"), "$[1]", "string") == F.col(f"{name}.mark")
+    value = F.when(ended, F.try_variant_get(F.col(f"{name}.whole"), "$[0]", "variant"))
+    return parsed.withColumn(name, value)
 
 
 def conform_messages(
@@ -87,12 +100,7 @@ def conform_messages(
     tombstone with all fields null.
     """
     payload = F.col(payload_col)
-    # The parser stops after the first value and ignores what follows. Inside an array with
-    # an end mark, text after the payload's value breaks the array or moves the mark.
-    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END_MARK}"]')))
-    ended = F.coalesce(F.try_variant_get(whole, "$[1]", "string") == END_MARK, F.lit(False))
-    variant = F.when(ended, F.try_variant_get(whole, "$[0]", "variant"))
-    with_v = messages.withColumn("__v", variant)
+    with_v = with_variant(messages, payload, "__v")
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)

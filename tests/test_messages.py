@@ -27,6 +27,9 @@ MESSAGES = [
     (20, "flights", "12", GOOD + GOOD),
     (21, "flights", "12", GOOD + "," + GOOD),
     (22, "flights", "12", GOOD + "]"),
+    (24, "flights", "12", GOOD + ',"end of message"'),
+    (25, "flights", "12", GOOD + ',"end of message"] junk'),
+    (26, "flights", "12", GOOD + "]}"),
     (23, "flights", "12", " " + GOOD + "\n"),                            # white space around it is fine
     (18, "flights", "12", GOOD.replace('"SAA": "SCH"', '"SAA": null')),  # required null
 ]
@@ -38,7 +41,8 @@ def test_reasons_and_typed_rows(spark):
     df = spark.createDataFrame([(i, ts, t, k, p) for i, t, k, p in MESSAGES], MESSAGE_SCHEMA)
     reasons = {r.msg_id: r.reason for r in ingest.message_rejects(df).collect()}
     assert reasons == {3: "topic", 4: "key", 5: "key", 7: "tombstone", 8: "json", 9: "json", 10: "missing",
-                       11: "type", 12: "type", 15: "type", 17: "key", 18: "missing", 19: "json", 20: "json", 21: "json", 22: "json"}
+                       11: "type", 12: "type", 15: "type", 17: "key", 18: "missing", 19: "json", 20: "json", 21: "json", 22: "json",
+                       24: "json", 25: "json", 26: "json"}
     flights = {r.msg_id: r for r in ingest.conform_flight_messages(df).where("reason IS NULL").collect()}
     assert set(flights) == {1, 2, 6, 13, 23}
     assert flights[1].k == 12 and flights[1].KNR == 12 and flights[1].KKN == 7 and not flights[1].deleted
@@ -49,6 +53,15 @@ def test_reasons_and_typed_rows(spark):
     assert orders[14].SAA == "DEP" and orders[16].LSK is None
 
 
+def test_payloads_are_parsed_once(spark, tmp_path):
+    df = spark.createDataFrame([], MESSAGE_SCHEMA)
+    df.write.parquet(str(tmp_path / "messages"))
+    stored = spark.read.schema(MESSAGE_SCHEMA).parquet(str(tmp_path / "messages"))
+    accepted = ingest.conform_flight_messages(stored).where("reason IS NULL")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") + plan.count("parse_json") == 1
+
+
 def test_conform_columns_fits_rows_by_name(spark):
     from tarmac.plans.schema import FLIGHT_LOG_SCHEMA, REQUIRED
     from tarmac.sources.conform import conform_columns
