@@ -22,7 +22,7 @@ prefix scan:
    window over the (few) pieces of one key turns these into carries that are
    joined back and fill in whatever the piece itself had not seen yet.
 
-The scan functions, "last non-null value" and "maximum", are associative, so
+The scan functions, "last non-null value", "maximum" and "sum", are associative, so
 the two levels give exactly the single-window result.  Wrapping a value in a struct
 keeps an explicit null as a value: ``when(mask, struct(c))`` is non-null
 exactly on the rows that should count.
@@ -76,6 +76,8 @@ def keyed_scan(
     exclusive: dict[str, Column] | None = None,
     *,
     running_max: dict[str, Column] | None = None,
+    running_sum: dict[str, Column] | None = None,
+    ties: Sequence[str] = (),
     split_rows: int = DEFAULT_SPLIT_ROWS,
     dedupe: bool = False,
 ) -> DataFrame:
@@ -84,9 +86,11 @@ def keyed_scan(
     ``inclusive[name]`` becomes the last non-null value of that expression over
     the key's rows up to and including the current one; ``exclusive[name]``
     the same over the rows strictly before it; ``running_max[name]`` the
-    largest value up to and including the current row.  ``order`` must be unique within
-    a key (after ``dedupe``, which drops rows repeating a key's order value,
-    i.e. delivered copies).  Rows with a null key form their own group.
+    largest value up to and including the current row, ``running_sum[name]`` the
+    sum.  ``order`` is an integer column; ``ties`` names columns that order rows
+    where it is equal.  Together they must be unique within a key (after
+    ``dedupe``, which drops rows repeating a key's order values, i.e. delivered
+    copies; sums can't be combined with it).  Rows with a null key form their own group.
     Column names starting with ``__ks_`` are reserved for the scan.
     """
     by = _names(by)
@@ -95,7 +99,11 @@ def keyed_scan(
         [("i", n, e) for n, e in inclusive.items()]
         + [("x", n, e) for n, e in exclusive.items()]
         + [("m", n, e) for n, e in (running_max or {}).items()]
+        + [("s", n, e) for n, e in (running_sum or {}).items()]
     )
+    if dedupe and running_sum:
+        raise ValueError("running sums would count copies; remove them first")
+    place = [order, *ties]
     evals = {f"__ks_e{kind}_{n}": e for kind, n, e in specs}
 
     # At most rows / split_rows entries: cached once for the test below and
@@ -106,8 +114,8 @@ def keyed_scan(
         # No key exceeds split_rows: one shuffle by key, one window.
         whole = df.withColumns(evals).repartition(*by)
         if dedupe:
-            whole = whole.dropDuplicates([*by, order])
-        w = Window.partitionBy(*by).orderBy(order)
+            whole = whole.dropDuplicates([*by, *place])
+        w = Window.partitionBy(*by).orderBy(*place)
         out = whole.withColumns({n: _running(kind, f"__ks_e{kind}_{n}", w) for kind, n, _ in specs})
         return out.drop(*[c for c in out.columns if c.startswith("__ks_")])
 
@@ -120,9 +128,9 @@ def keyed_scan(
     )
     pieces = staged.repartition(*by, _PIECE)
     if dedupe:
-        pieces = pieces.dropDuplicates([*by, _PIECE, order])
+        pieces = pieces.dropDuplicates([*by, _PIECE, *place])
 
-    w = Window.partitionBy(*by, _PIECE).orderBy(order)
+    w = Window.partitionBy(*by, _PIECE).orderBy(*place)
     within = pieces.withColumns(
         {f"__ks_w{kind}_{n}": _running(kind, f"__ks_e{kind}_{n}", w) for kind, n, _ in specs}
     )
@@ -134,16 +142,7 @@ def keyed_scan(
         staged.where("__ks_hot")
         .groupBy(*by, _PIECE)
         .agg(
-            *[
-                (
-                    F.max(F.col(f"__ks_e{kind}_{n}"))
-                    if kind == "m"
-                    else F.max_by(
-                        F.col(f"__ks_e{kind}_{n}"), F.when(F.col(f"__ks_e{kind}_{n}").isNotNull(), F.col(order))
-                    )
-                ).alias(f"__ks_t{kind}_{n}")
-                for kind, n, _ in specs
-            ]
+            *[_total(kind, F.col(f"__ks_e{kind}_{n}"), F.struct(*place)).alias(f"__ks_t{kind}_{n}") for kind, n, _ in specs]
         )
     )
     earlier = Window.partitionBy(*by).orderBy(_PIECE).rowsBetween(Window.unboundedPreceding, -1)
@@ -151,9 +150,7 @@ def keyed_scan(
         *by,
         _PIECE,
         *[
-            (F.max(f"__ks_t{kind}_{n}") if kind == "m" else F.last(f"__ks_t{kind}_{n}", ignorenulls=True))
-            .over(earlier)
-            .alias(f"__ks_c{kind}_{n}")
+            _combined(kind, F.col(f"__ks_t{kind}_{n}")).over(earlier).alias(f"__ks_c{kind}_{n}")
             for kind, n, _ in specs
         ],
     )
@@ -161,11 +158,7 @@ def keyed_scan(
     joined = within.join(carries, [*by, _PIECE], "left")
     out = joined.withColumns(
         {
-            n: (
-                F.greatest(F.col(f"__ks_w{kind}_{n}"), F.col(f"__ks_c{kind}_{n}"))
-                if kind == "m"
-                else F.coalesce(F.col(f"__ks_w{kind}_{n}"), F.col(f"__ks_c{kind}_{n}"))
-            )
+            n: _joined(kind, F.col(f"__ks_w{kind}_{n}"), F.col(f"__ks_c{kind}_{n}"))
             for kind, n, _ in specs
         }
     )
@@ -175,8 +168,25 @@ def keyed_scan(
 
 def _running(kind: str, column: str, w) -> Column:
     """Running value of ``column``: 'i' last non-null so far, 'x' last non-null
-    before the row, 'm' maximum so far."""
-    if kind == "m":
-        return F.max(F.col(column)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if kind == "i" else -1)
-    return F.last(F.col(column), ignorenulls=True).over(frame)
+    before the row, 'm' maximum so far, 's' sum so far."""
+    frame = w.rowsBetween(Window.unboundedPreceding, -1 if kind == "x" else Window.currentRow)
+    return _combined(kind, F.col(column)).over(frame)
+
+
+def _combined(kind: str, values: Column) -> Column:
+    """Aggregate over values in order."""
+    if kind in "ms":
+        return F.max(values) if kind == "m" else F.sum(values)
+    return F.last(values, ignorenulls=True)
+
+
+def _total(kind: str, value: Column, place: Column) -> Column:
+    """The same aggregate over rows in any order, each with its ``place``."""
+    return _combined(kind, value) if kind in "ms" else F.max_by(value, F.when(value.isNotNull(), place))
+
+
+def _joined(kind: str, within: Column, earlier: Column) -> Column:
+    """A piece's own running value, with what earlier pieces bring along."""
+    if kind == "s":
+        return F.coalesce(within + earlier, within, earlier)
+    return F.greatest(within, earlier) if kind == "m" else F.coalesce(within, earlier)

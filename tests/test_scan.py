@@ -44,3 +44,18 @@ def test_scan_matches_naive_loop(spark, split_rows):
     want = naive(rows)
     assert len(got) == len(rows)
     assert {(r.k, r.seq): (r.last, r.prev, r.top) for r in got} == want
+
+
+@pytest.mark.parametrize("split_rows", [5, 1_000_000])
+def test_sums_and_ties_match_naive_loop(spark, split_rows):
+    rng = random.Random(4)
+    rows = [(rng.choice([0, 0, 0, 1, 2]), rng.randrange(40), n, rng.choice([None, rng.randrange(-50, 50)])) for n in range(500)]
+    got = keyed_scan(spark.createDataFrame(rows, "k long, at long, n long, v long"), "k", "at", {}, {"prev": F.col("n")},
+                     running_sum={"total": F.col("v")}, ties=["n"], split_rows=split_rows).collect()
+    want, totals, before = {}, {}, {}
+    for k, at, n, v in sorted(rows, key=lambda r: r[:3]):
+        if v is not None:
+            totals[k] = totals.get(k, 0) + v
+        want[n] = (before.get(k), totals.get(k))
+        before[k] = n
+    assert {r.n: (r.prev, r.total) for r in got} == want
