@@ -58,6 +58,8 @@ def patch_walk(
     deleted: str = "deleted",
     split_rows: int = DEFAULT_SPLIT_ROWS,
     include_records: bool = False,
+    carry: Sequence[str] = (),
+    order: Sequence[str] | None = None,
 ) -> DataFrame:
     """Walk each key's records and orders together in position order.
 
@@ -72,12 +74,15 @@ def patch_walk(
     the outcome is ``applied``).  Orders with a null key have outcome
     ``no_key``.  Copies (a repeated ``seq``) count once.  With
     ``include_records`` the changelog's own records (copies removed in the
-    same shuffle) come along with outcome ``record``, as stored.
+    same shuffle) come along with outcome ``record``, as stored.  ``carry``
+    names further columns of both inputs that each row keeps as they are.  ``order`` names those among them (or ``seq``)
+    that order the walk, an integer first, where an order takes effect elsewhere
+    than at its own position.
     """
     mutable = [c for c in fields if c not in keep]
-    rec = records.select(key, seq, F.lit(True).alias("__rec"), F.col(deleted).alias("__del"), *fields)
+    rec = records.select(key, seq, F.lit(True).alias("__rec"), F.col(deleted).alias("__del"), *fields, *carry)
     ords = orders.select(
-        key, seq, F.lit(False).alias("__rec"), F.lit(None).cast("boolean").alias("__del"), *fields
+        key, seq, F.lit(False).alias("__rec"), F.lit(None).cast("boolean").alias("__del"), *fields, *carry
     )
     merged = rec.unionByName(ords.where(F.col(key).isNotNull()))
 
@@ -87,7 +92,8 @@ def patch_walk(
     for c in mutable:
         inclusive[f"__v_{c}"] = F.when(F.col("__rec") | F.col(c).isNotNull(), F.struct(F.col(c).alias("v")))
     exclusive = {"__prev": F.col(seq)}
-    scanned = keyed_scan(merged, key, seq, inclusive, exclusive, split_rows=split_rows, dedupe=True)
+    first, *ties = order or [seq]
+    scanned = keyed_scan(merged, key, first, inclusive, exclusive, ties=ties, split_rows=split_rows, dedupe=True)
 
     def state(name: str) -> Column:
         if name not in needed and name not in ("at", "deleted"):
@@ -114,7 +120,7 @@ def patch_walk(
         .when(stored, F.col("__del"))
     )
     walked = walked.select(
-        seq, key, "outcome", emitted_deleted.alias(deleted), *[values[c].alias(c) for c in fields]
+        seq, key, "outcome", emitted_deleted.alias(deleted), *[values[c].alias(c) for c in fields], *carry
     )
     no_key = orders.where(F.col(key).isNull()).dropDuplicates([seq]).select(
         seq,
@@ -122,6 +128,7 @@ def patch_walk(
         F.lit(NO_KEY).alias("outcome"),
         F.lit(None).cast("boolean").alias(deleted),
         *[F.lit(None).cast(orders.schema[c].dataType).alias(c) for c in fields],
+        *carry,
     )
     return walked.unionByName(no_key)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def flight_records(flights: DataFrame) -> DataFrame:
 
 
 def order_walk(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS,
-               include_records: bool = False) -> DataFrame:
+               include_records: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """The patch walk over raw orders: per distinct order its outcome and emitted row.
 
     Validation is a filter in front of the walk; rejected orders never meet
@@ -47,13 +49,14 @@ def order_walk(flights: DataFrame, orders: DataFrame, split_rows: int = DEFAULT_
     """
     valid = validate(orders, order_rules())
     return patch_walk(
-        flights.select(*HISTORY_COLUMNS),
-        valid.select("seq", "k", *FIELDS),
+        flights.select(*HISTORY_COLUMNS, *carry),
+        valid.select("seq", "k", *FIELDS, *carry),
         FIELDS,
         IMMUTABLE,
         reserved_flight,
         split_rows=split_rows,
         include_records=include_records,
+        carry=carry,
     )
 
 

@@ -7,6 +7,7 @@ payload.  Readers always pass a declared schema, never inference.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,17 @@ def read_log(spark: SparkSession, path: str, schema: StructType | None = None, f
     return df
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that some job may still have to write: no rows until then."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        # Only a missing folder means that nothing was written; any other error must not pass for an empty table.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_log_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """Read a log as a stream.  The query's checkpoint makes a restarted job

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tarmac.sources.logs import read_if_written
+
 MARK_SCHEMA = StructType([StructField("version", LongType()), StructField("position", LongType())])
 
 
@@ -34,13 +35,7 @@ class SnapshotStore:
         return f"{self.folder}/marks"
 
     def marks(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MARK_SCHEMA).parquet(self._marks)
-        except AnalysisException as error:
-            # Only a store that was never written is empty; any other error must not restart its versions.
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], MARK_SCHEMA)
+        return read_if_written(self.spark, self._marks, MARK_SCHEMA)
 
     def latest_version(self) -> int | None:
         """The newest version number (a one-row metadata read), or None when empty."""
