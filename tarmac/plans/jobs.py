@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from tarmac.operators.changelog import up_to
 from tarmac.operators.patch import folded_log
 from tarmac.operators.scan import keyed_scan
-from tarmac.plans import ingest, maintenance, quality, synthetic
+from tarmac.plans import ingest, maintenance, quality, repair, shared, synthetic, timeline
 from tarmac.plans import read_side as rs
 from tarmac.plans import write_side as ws
-from tarmac.plans.schema import FIELDS
+from tarmac.plans.schema import FIELDS, HISTORY_SCHEMA
 from tarmac.plans.tables import FlightTables, open_tables
 from tarmac.session import work_dir
 from tarmac.sources.logs import append_log, materialize
+from tarmac.sources.shared_log import SharedLog
 from tarmac.sources.snapshots import SnapshotStore
 
 # Defaults of the parameterized jobs.
@@ -30,6 +31,7 @@ DEFAULT_AIRCRAFT = 69999001
 DEFAULT_FLIGHT_ID = 999999999937
 AS_OF_BEFORE = "2026-03-15T00:00:00Z"
 EARLIER_BEFORE = "2026-03-08T00:00:00Z"
+FAULTY_FROM, FAULTY_UNTIL = "2026-03-14T00:00:00Z", "2026-03-15T00:00:00Z"
 GENERATOR_CLOCK = "2026-03-29T00:00:00Z"
 
 
@@ -299,6 +301,60 @@ def lookup_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def flight_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every flight, saved under the name ``flight_versions``; ``timeline.flights_at`` reads past states from it."""
+    return _save(spark, "flight_versions", timeline.flight_versions(_saved_history(open_tables(spark, folder))), ["k", "valid_from"])
+
+
+# Gate times --------------------------------------------------------------------
+
+def _schedule(t: FlightTables) -> DataFrame:
+    return timeline.turnaround_schedule(rs.current_flights(_history(t)))
+
+
+def turnaround_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current landing with its aircraft's onward departure by gate time."""
+    return _schedule(open_tables(spark, folder))
+
+
+def ground_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals, departures and aircraft on the ground, hour by hour."""
+    return timeline.ground_occupancy(_save(spark, "turnaround_schedule", _schedule(open_tables(spark, folder))))
+
+
+def turnaround_ground_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per aircraft, percentiles of the ground minutes over all states of its pair."""
+    changes = _save(spark, "turnaround_changes", rs.turnaround_change_history(_saved_history(open_tables(spark, folder))))
+    return timeline.ground_time_percentiles(changes)
+
+
+# Corrections -------------------------------------------------------------------
+
+def _correct(t: FlightTables, log_folder: str | None, run: str, find) -> DataFrame:
+    """Bring the flight log up to date, append the corrections that ``find`` derives from it, and return them."""
+    log = SharedLog(t.spark, log_folder or work_dir(t.spark, "flight_log"), HISTORY_SCHEMA)
+    log.write(_history(t), "history")
+    log.write(find(log.read(["history"]), _positions(t)[0]), "corrections", run)
+    return log.read(["corrections"], run)
+
+
+def undo_orders(spark: SparkSession, folder: str, start: str = FAULTY_FROM, end: str = FAULTY_UNTIL,
+                log_folder: str | None = None) -> DataFrame:
+    """Undo the orders logged from ``start`` on and before ``end``: corrections, appended to the flight log."""
+    t = open_tables(spark, folder)
+    instant = lambda s: F.lit(s).cast("timestamp")
+    faulty = (F.col("log_ts") >= instant(start)) & (F.col("log_ts") < instant(end))
+    found = _correct(t, log_folder, f"without orders from {start} until {end}",
+                     lambda history, base: repair.without_orders(history, t.flights, t.flight_orders, faulty, base))
+    return found.select("seq", "k", *FIELDS)
+
+
+def recover_early_orders(spark: SparkSession, folder: str, log_folder: str | None = None) -> DataFrame:
+    """Apply orders that arrived before their flight: corrections, appended to the flight log."""
+    t = open_tables(spark, folder)
+    return _correct(t, log_folder, "with early orders", lambda history, base: repair.with_early_orders(history, t.flights, t.flight_orders, base))
+
+
 # Incremental maintenance -------------------------------------------------------
 
 def upsert_current_flights(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,6 +429,21 @@ def turnarounds_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     return _save(spark, "turnarounds", rs.turnarounds(history), ["KKN_L"])
 
 
+def shared_flight_log(spark: SparkSession, folder: str, log_folder: str | None = None) -> DataFrame:
+    """One flight log written by the load, the ingest and the patch job, and the turnaround table read from it.
+
+    Run again on the same ``log_folder``, each job replaces its own rows. Without one, a new log is begun.
+    """
+    t = open_tables(spark, folder)
+    log = SharedLog(spark, log_folder or work_dir(spark, "shared_flight_log"), shared.SHARED_SCHEMA)
+    base, first = _positions(t)
+    shared.load_flights(log, t.flights)
+    shared.ingest_messages(log, t.flight_messages, base, first)
+    shared.patch_flights(log, t.flight_orders, t.flight_messages, base, first)
+    _save(spark, "turnarounds", rs.turnarounds(log.read()), ["KKN_L"])
+    return log.read()
+
+
 # Quality and monitoring -------------------------------------------------------------
 
 def log_envelope_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ REQUEST_SCHEMA = StructType(
 )
 
 HISTORY_COLUMNS = ["seq", "k", "deleted", *FIELDS]
+HISTORY_SCHEMA = StructType([FLIGHT_LOG_SCHEMA[c] for c in HISTORY_COLUMNS])
 
 # Topics of serialized messages.
 FLIGHT_TOPIC = "flights"
