@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.plans.schema import FIELDS, FLIGHT_JSON, FLIGHT_TOPIC, ORDER_JSON, ORDER_TOPIC
-from tarmac.sources.conform import conform_messages
+from tarmac.sources.conform import conform_messages, departures, with_variant
 
 FLIGHT_MESSAGE_COLUMNS = ["msg_id", "seq", "k", "deleted", *FIELDS]
 ORDER_MESSAGE_COLUMNS = ["msg_id", "k", *FIELDS]
@@ -62,6 +62,18 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     return wrong_topic.unionByName(flights).unionByName(orders)
 
 
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Per UTC day and topic, the fields in which messages depart from their record schema, and in how many.
+
+    Only payloads that are one JSON object count; their keys don't matter.
+    """
+    parsed = with_variant(messages.where(F.col("topic").isin(FLIGHT_TOPIC, ORDER_TOPIC)), F.col("payload"), "record")
+    objects = parsed.where(F.schema_of_variant("record").startswith("OBJECT"))
+    found = F.when(F.col("topic") == FLIGHT_TOPIC, departures(F.col("record"), FLIGHT_JSON)).otherwise(departures(F.col("record"), ORDER_JSON))
+    each = objects.select(F.to_date("log_ts").alias("day"), "topic", F.inline(found))
+    return each.groupBy("day", "topic", "field", "json_type", "issue").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def new_log_rows(flights: DataFrame, orders: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted messages as flight-log and order-log rows, positioned after
     every existing record, in message order."""

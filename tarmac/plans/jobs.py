@@ -22,7 +22,7 @@ from tarmac.plans import write_side as ws
 from tarmac.plans.schema import FIELDS, HISTORY_SCHEMA
 from tarmac.plans.tables import FlightTables, open_tables
 from tarmac.session import work_dir
-from tarmac.sources.logs import append_log, materialize
+from tarmac.sources.logs import append_log, materialize, write_for_lookup
 from tarmac.sources.shared_log import SharedLog
 from tarmac.sources.snapshots import SnapshotStore
 
@@ -167,8 +167,15 @@ def turnarounds_from_flight_log(spark: SparkSession, folder: str) -> DataFrame:
     return rs.turnarounds(ws.flight_records(open_tables(spark, folder).flights))
 
 
-def turnaround_lookup(spark: SparkSession, folder: str, aircraft: int = DEFAULT_AIRCRAFT) -> DataFrame:
-    """The pair of one aircraft, from its own records alone."""
+def publish_turnarounds(spark: SparkSession, folder: str, path: str, files: int | None = None) -> DataFrame:
+    """The turnaround table, written to ``path`` so that ``turnaround_lookup`` can answer from it."""
+    return write_for_lookup(rs.turnarounds(_history(open_tables(spark, folder))), path, "KKN_L", files)
+
+
+def turnaround_lookup(spark: SparkSession, folder: str, aircraft: int = DEFAULT_AIRCRAFT, published: str | None = None) -> DataFrame:
+    """The pair of one aircraft: from a published table, or else from its own records alone."""
+    if published:
+        return rs.turnaround_lookup(spark.read.parquet(published), aircraft)
     own = _history(open_tables(spark, folder)).where(F.col("KKN") == aircraft)
     return rs.turnaround_lookup(rs.turnarounds(own), aircraft)
 
@@ -417,6 +424,11 @@ def flight_message_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return _save(spark, "message_quarantine", ingest.message_rejects(t.flight_messages))
 
 
+def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """What senders really send: fields that are unknown, missing or of another type, by day and topic."""
+    return ingest.schema_drift(open_tables(spark, folder).flight_messages)
+
+
 def turnarounds_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest messages, extend both logs, validate and apply orders, pair."""
     t = open_tables(spark, folder)

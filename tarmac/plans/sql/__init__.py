@@ -20,11 +20,11 @@ def load_all() -> dict[str, str]:
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[: -len(".sql")]] = _expand(entry.read_text())
+            out[entry.name[: -len(".sql")]] = expand(entry.read_text())
     return out
 
 
-def _expand(text: str) -> str:
+def expand(text: str) -> str:
     """Inline shared building blocks: a line ``-- include: NAME`` is replaced
     by the text of ``_NAME.sql`` (a list of CTEs ending with a comma).  Words
     after the name, ``old->new``, rename the relations the block reads."""

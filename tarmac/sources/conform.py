@@ -125,6 +125,33 @@ def conform_messages(
     ).drop("__v")
 
 
+def _json_kind(value: Column) -> Column:
+    """'string', 'integer', 'number', 'boolean', 'object' or 'array'; null for a JSON null."""
+    schema = F.schema_of_variant(value)
+    # Integers beyond 64 bits are kept as decimals, like numbers written with a fraction.
+    large = schema.endswith(",0)") & F.try_variant_get(value, "$", "bigint").isNull()
+    return (F.when(schema == "VOID", F.lit(None).cast("string")).when(schema.isin(*STRING_TYPES), "string")
+            .when(schema.isin(*INTEGER_TYPES) | large, "integer").when(schema == "BOOLEAN", "boolean")
+            .when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array").otherwise("number"))
+
+
+def departures(variant: Column, fields: Sequence[JsonField]) -> Column:
+    """How a JSON object departs from a record schema: an array of ``field``, ``json_type`` and ``issue``.
+
+    Issues are 'unknown' (a field that is not declared), 'type' (declared with another type) and
+    'missing' (required, but absent or a JSON null).
+    """
+    declared = F.create_map(*[F.lit(x) for f in fields for x in (f.name, "string" if f.kind == "string" else "integer")])
+    kind = lambda e: _json_kind(e["value"])
+    issue = lambda e: F.when(declared[e["key"]].isNull(), "unknown").when(declared[e["key"]] != kind(e), "type")
+    shape = lambda name, kind, issue: F.struct(name.alias("field"), kind.alias("json_type"), issue.alias("issue"))
+    entries = F.map_entries(variant.cast("map<string, variant>"))
+    present = F.transform(F.filter(entries, lambda e: kind(e).isNotNull()), lambda e: shape(e["key"], kind(e), issue(e)))
+    missing = [F.when(~_present(variant, f.name), shape(F.lit(f.name), F.lit("absent"), F.lit("missing"))) for f in fields if f.required]
+    absent = [F.array_compact(F.array(*missing))] if missing else []
+    return F.concat(F.filter(present, lambda d: d["issue"].isNotNull()), *absent)
+
+
 def conform_columns(df: DataFrame, schema: StructType, required: Sequence[str], reason: str = "reason") -> DataFrame:
     """Fit typed rows to ``schema`` by column name.
 

@@ -57,6 +57,17 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None, fmt:
     out.write.format(fmt).mode("overwrite").save(path)
 
 
+def write_for_lookup(df: DataFrame, path: str, key: str, files: int | None = None) -> DataFrame:
+    """Write a table for lookups by ``key`` and return it read back.
+
+    Each file holds a range of keys in order, and a Bloom filter of them.  A lookup
+    therefore opens one file that may hold the key, and none of its rows unless it does.  By default there are as many files as the size calls for.
+    """
+    ranged = (df.repartitionByRange(files, key) if files else df.repartitionByRange(key)).sortWithinPartitions(key)
+    ranged.write.option(f"parquet.bloom.filter.enabled#{key}", "true").mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str, path: str, sort_by: list[str] | None = None) -> DataFrame:
     """Save a derived table under ``name`` for later queries and return it read back.
 
