@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tarmac.llm.components import connected
-from tarmac.llm.saving import saved
+from tarmac.llm.saving import concluded, saved
 from tarmac.llm.words import LOWER, NOT_SPACE, Run, mix, runs, small_batches, span_hashes, windows
 
 #: Shingles are counted in this many bins to tell common from rare ones. Sharing a bin makes a rare
@@ -177,8 +177,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), F.min("row").alias("row"), F.first("prefix").alias("prefix")).withColumns(
         {"node": F.monotonically_increasing_id(), "set_group": F.xxhash64("n", "prefix")}), "shingle-classes")
 
-    meetings = saved(_meetings(classes), "shingle-meetings")
-
     def whole(nodes: DataFrame) -> DataFrame:
         """The full shingle set of each node."""
         named = saved(nodes.join(classes.select("node", "row", "f1", "f2"), "node"), "compared")
@@ -187,7 +185,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             partial(_sets, size=size, ranks=ranks, wanted=wanted), "row long, f1 long, f2 long, shingles binary")
         return saved(found.join(named, ["row", "f1", "f2"]).select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
 
-    roots = connected(_links(meetings, whole, percent), "a", "b").toDF("node", "root")
+    roots = concluded(lambda: connected(_links(saved(_meetings(classes), "shingle-meetings"), whole, percent), "a", "b").toDF("node", "root"), "components")
 
     reached = classes.select("n", "f1", "f2", "id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = reached.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -281,9 +279,12 @@ def _crowd_links(crowd: DataFrame, linked: Callable[[DataFrame], DataFrame], per
         if pairs <= entries or before is not None and pairs > 0.7 * before:
             return found, roots
         draws = [F.min(F.struct(F.xxhash64("node", F.lit(rounds * PIVOTS + i)).alias("draw"), "node", "n", "root")) for i in range(PIVOTS)]
-        pivots = here.groupBy("place").agg(F.array(*draws).alias("pivots")).select("place", F.explode("pivots").alias("pivot"))
-        met = here.join(pivots, "place").where((F.col("root") != F.col("pivot.root")) & _comparable(F.col("n"), F.col("pivot.n"), percent))
-        new = linked(met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct())
+        pivots = here.groupBy("place").agg(F.array_distinct(F.array(*draws)).alias("pivots"))
+        # A class looks up the pivots of each of its places, and is then paired once with each of them.
+        apart = lambda p: (F.col("root") != p["root"]) & _comparable(F.col("n"), p["n"], percent)
+        others = here.join(pivots, "place").select("node", F.transform(F.filter("pivots", apart), lambda p: p["node"]).alias("others")).where(F.size("others") > 0)
+        met = others.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")).select("node", F.explode("others").alias("other"))
+        new = linked(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         found = new if found is None else found.union(new)
         moved = connected(found, "a", "b").toDF("node", "to")
         roots = saved(crowd.select("node").distinct().join(moved, "node", "left").select("node", F.coalesce("to", "node").alias("root")), "roots")

@@ -182,3 +182,23 @@ def test_empty_tables(spark, docs):
     assert mix_sources(none.withColumn("size", F.lit(1)), "size").count() == 0
     assert jobs.benchmark_overlap(none, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert jobs.benchmark_overlap(docs, none.select(F.col("doc_id").alias("item_id"), "text")).where("n_hit > 0").count() == 0
+
+
+def test_site_lines_equal_a_plain_loop(spark):
+    rng = random.Random(6)
+    lines = ["menu", "foot", "", " ", *(f"line {k}" for k in range(60))]
+    weights = [30, 10, 10, 5, *[1] * 60]
+    pages = [(k, None if rng.random() < 0.03 else "\n".join(rng.choices(lines, weights, k=rng.randrange(1, 7))), rng.choice(["a", "a", "b", None])) for k in range(240)]
+    pages += [(300 + k, "only here\nand here", "a") for k in range(9)]  # copies don't make their lines boilerplate
+    texts = defaultdict(set)
+    for _, text, host in pages:
+        if text is not None:
+            texts[host].add(text)
+    want = set()
+    for key, text, host in pages:
+        found = lambda line: sum(line in t.split("\n") for t in texts[host])
+        own = [] if text is None else text.split("\n")
+        left = [x for x in own if not x.strip(" ") or found(x) < 3 or found(x) <= 0.05 * len(texts[host])]
+        want.add((key, text if not any(x.strip(" ") for x in left) else "\n".join(left)))
+    out = drop_site_lines(spark.createDataFrame(pages, "doc_id long, text string, source string"), max_ratio=0.05)
+    assert {(r.doc_id, r.text) for r in out.collect()} == want
