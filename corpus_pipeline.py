@@ -1,20 +1,36 @@
 """Prepare a training corpus: good documents, without site boilerplate, near-duplicates or benchmark passages, mixed by source.
 
 Each stage is a function of (spark, documents, folder of tables) that works on whatever the stage before it kept.
+Any further columns pass through unchanged, whatever their names; an empty table stays empty; repeated rows count each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.jobs import MIN_QUALITY, benchmark_overlap, read
 from tarmac.llm.mixing import mix_sources, repeat_copies, word_count
 from tarmac.llm.quality import learn_quality, score_quality
-from tarmac.llm.saving import saved
+from tarmac.llm.saving import concluded, saved
 from tarmac.llm.sitelines import drop_site_lines
 
 
+def _any_columns(stage):
+    """A stage that passes all columns through. It sees those it doesn't know under names that nothing else uses."""
+    known = ("doc_id", "text", "source", "n_chars")
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        names = [c if c in known else f"_column{i}" for i, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), folder).select(*names).toDF(*docs.columns)
+
+    return run_stage
+
+
 def _named(docs: DataFrame) -> DataFrame:
     """Saved documents with ``_row``, which names each row by its place in the files, also where ids are null or repeated.
 
@@ -24,39 +40,45 @@ def _named(docs: DataFrame) -> DataFrame:
                                             F.col("_metadata.row_index").alias("place")))
 
 
-def _without(named: DataFrame, rows: DataFrame) -> DataFrame:
-    """Documents whose ``_row`` is not in ``rows``. Saved first, so that a short list is sent to the documents, not they to it."""
-    return named.join(saved(rows.toDF("_row"), "dropped"), "_row", "left_anti").drop("_row")
+def _without(named: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
+    """Documents whose ``_row`` is not among those that ``find`` gives. Saved first, so that a short list is sent to the documents, not they to it."""
+    return named.join(concluded(lambda: find().toDF("_row"), "dropped"), "_row", "left_anti")
 
 
+@_any_columns
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of poor quality, and those without text."""
-    return score_quality(docs, learn_quality(docs)).where(F.col("quality") >= MIN_QUALITY).select(docs.columns)
+    return score_quality(docs, learn_quality(docs)).where(F.col("quality") >= MIN_QUALITY)
 
 
+@_any_columns
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that much of a source repeats. A document of such lines alone stays, without text."""
-    return drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Drop lines that much of a source repeats. A document of such lines alone stays as it is."""
+    return drop_site_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_any_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep one row: that with the smallest id, if any has one."""
     named = _named(docs)
-    return _without(named, near_duplicates(named, "_row", size=5, percent=80).where("_row != component_id").select("_row"))
+    return _without(named, lambda: near_duplicates(named, "_row", size=5, percent=80).where("_row != component_id").select("_row"))
 
 
+@_any_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that largely repeat benchmark items."""
     named = _named(docs)
-    return _without(named, benchmark_overlap(named, read(spark, folder, "benchmark"), "_row").where("contaminated").select("id"))
+    return _without(named, lambda: benchmark_overlap(named, read(spark, folder, "benchmark"), "_row").where("contaminated").select("id"))
 
 
+@_any_columns
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for; a row per copy."""
-    # Rows are numbered and saved, so that the mix sorts sizes alone and texts move once at most.
-    rows = saved(docs.withColumns({"_row_id": F.monotonically_increasing_id(), "_words": word_count(F.col("text"))}), "numbered")
-    taken = mix_sources(rows.select("_row_id", "_words", "doc_id", "source"), "_words").where("copies > 0").select("_row_id", "copies")
-    return repeat_copies(rows.join(saved(taken, "copies"), "_row_id")).select(docs.columns)
+    # The mix sorts sizes alone; texts move once at most, to meet their number of copies.
+    named = _named(docs)
+    sizes = lambda: saved(named.select("_row", word_count(F.col("text")).alias("_words"), "source"), "sizes")
+    taken = concluded(lambda: mix_sources(sizes(), "_words", "_row").where("copies > 0").select("_row", "copies"), "copies")
+    return repeat_copies(named.join(taken, "_row"))
 
 
 STAGES = [
