@@ -8,20 +8,29 @@ START, END = "<|im_start|>", "<|im_end|>"
 SEGMENT = "array<struct<text: string, trained: boolean>>"
 
 
+def _harmless(text: Column) -> Column:
+    """Markers written inside a role or text are taken apart, so that it can't pose as a turn."""
+    return F.replace(text, F.lit("<|im_"), F.lit("< |im_"))
+
+
 def _content(turn: Column) -> Column:
-    """The text of a turn; markers written inside it are taken apart, so that a text can't pose as a turn."""
-    return F.replace(F.coalesce(turn["text"], F.lit("")), F.lit("<|im_"), F.lit("< |im_"))
+    return _harmless(F.coalesce(turn["text"], F.lit("")))
 
 
 def _role(turn: Column) -> Column:
     return F.coalesce(turn["role"], F.lit("unknown"))
 
 
+def _header(turn: Column) -> Column:
+    """The role as written. It ends with its line, so line breaks inside it become spaces."""
+    return F.translate(_harmless(_role(turn)), "\r\n", "  ")
+
+
 def _segments(turns: Column, trained_role: str) -> Column:
     """A header and a body per turn; only the bodies of ``trained_role``, with their end marks, are trained."""
     one = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
     return F.flatten(F.transform(turns, lambda t: F.array(
-        one(F.concat(F.lit(START), _role(t), F.lit("\n")), F.lit(False)),
+        one(F.concat(F.lit(START), _header(t), F.lit("\n")), F.lit(False)),
         one(F.concat(_content(t), F.lit(END + "\n")), _role(t) == trained_role)))).cast(SEGMENT)
 
 
@@ -37,6 +46,8 @@ def format_preferences(pairs: DataFrame, chosen_col: str = "chosen", rejected_co
     it is false for equal conversations and where one side ends with the prompt.
 
     A null conversation counts as one without turns, a null role as ``unknown`` and a null text as empty.
+    Turn markers inside roles and texts are written apart, line breaks in roles as spaces. Repeated rows
+    are rendered each, and no pairs give no rows.
     """
     empty = F.array().cast("array<struct<role: string, text: string>>")
     turns = lambda c: F.coalesce(F.transform(F.col(f"`{c}`"), lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))), empty)
