@@ -8,6 +8,8 @@ direction or aircraft changed still counts through its older versions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,15 +149,16 @@ def cdc_changed(previous: str = "__prev") -> Column:
     return F.when(cdc_op(previous) == "update", changed_columns(FIELDS, None, previous)).otherwise(empty)
 
 
-def flight_cdc_feed(history: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS) -> DataFrame:
+def flight_cdc_feed(history: DataFrame, split_rows: int = DEFAULT_SPLIT_ROWS, carry: Sequence[str] = ()) -> DataFrame:
     """Per history row: insert, update, delete or redelete, and the changed columns.
 
     The previous row of a key is an exclusive running scan, split for hot keys.
+    ``carry`` names further columns that each row keeps.
     """
     prev = F.struct(F.col("deleted"), *[F.col(c) for c in FIELDS])
-    scanned = keyed_scan(history.select("k", "seq", "deleted", *FIELDS), "k", "seq", {}, {"__prev": prev},
+    scanned = keyed_scan(history.select("k", "seq", "deleted", *FIELDS, *carry), "k", "seq", {}, {"__prev": prev},
                          split_rows=split_rows)
-    return scanned.select("k", "seq", cdc_op().alias("op"), cdc_changed().alias("changed"))
+    return scanned.select("k", "seq", cdc_op().alias("op"), cdc_changed().alias("changed"), *carry)
 
 
 def deleted_flights(history: DataFrame, emitted_seqs: DataFrame) -> DataFrame:

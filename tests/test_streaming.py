@@ -1,5 +1,5 @@
-"""Streaming folds equal the batch fold across increments and restarts, and
-skip (and count) repeated deliveries."""
+"""Folding a log in batches equals folding it whole, also across restarts, with
+repeated deliveries (skipped and counted) and after a batch that failed."""
 
 import random
 import tempfile
@@ -11,9 +11,12 @@ import model
 from test_fold_model import as_rows, frames, random_logs
 from tarmac.plans import read_side as rs
 from tarmac.plans import write_side as ws
+from tarmac.plans.schema import HISTORY_COLUMNS
+from tarmac.streaming import folds
+from tarmac.streaming.jobs import stream_fold
+from tarmac.operators.patch import RECORD, folded_log
 from tarmac.sources.logs import read_log_stream
-from tarmac.streaming import stateful
-from tarmac.streaming.replay import batch_dir_writer, run_available
+from tarmac.streaming.replay import run_available
 
 
 def increments(df, seqs_per_chunk):
@@ -21,59 +24,66 @@ def increments(df, seqs_per_chunk):
     return [rows[i:i + seqs_per_chunk] for i in range(0, len(rows), seqs_per_chunk)]
 
 
-def run_increments(spark, schema, chunks, build, outputs):
-    """Append each chunk to a fresh source folder and run the query from its
-    checkpoint after each one (a stop and restart every time)."""
+def run_increments(spark, schema, chunks, write):
+    """Append each chunk to a fresh source folder and run ``write`` per batch from
+    the checkpoint after each one (a stop and restart every time)."""
     root = tempfile.mkdtemp(prefix="tarmac-stream-")
     source, checkpoint = f"{root}/source", f"{root}/checkpoint"
     spark.createDataFrame([], schema).write.mode("append").parquet(source)
-    stream = read_log_stream(spark, source, schema)
-    writer = build(stream).writeStream.foreachBatch(batch_dir_writer(f"{root}/out")).outputMode(outputs)
+    writer = read_log_stream(spark, source, schema).writeStream.foreachBatch(write)
     for chunk in chunks:
-        spark.createDataFrame(chunk, schema).write.mode("append").parquet(source)
-        run_available(writer, checkpoint)
-    return spark.read.parquet(f"{root}/out")
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(source)
+        try:
+            run_available(writer, checkpoint)
+        except Exception as stop:
+            if "stopped for the test" not in str(stop):
+                raise
+            run_available(writer, checkpoint)
 
 
-@pytest.mark.parametrize("seed", [11, 12])
-def test_stream_fold_equals_batch_with_repeats(spark, seed):
+@pytest.mark.parametrize("seed,whole_every", [(11, 10), (12, 2)])
+def test_stream_fold_equals_batch_with_repeats(spark, seed, whole_every):
     rng = random.Random(seed)
     flights, orders = random_logs(rng, 30, 90, keys=4)
     f, o = frames(spark, flights, orders)
     merged = ws.merged_change_log(f, o)
     chunks = increments(merged, 25)
-    # Re-deliver some rows of each earlier increment in the next one.
-    redelivered = [chunks[0]] + [c + rng.sample(p, min(3, len(p))) for p, c in zip(chunks, chunks[1:])]
-    repeats = sum(len(c) for c in redelivered) - sum(len(c) for c in chunks)
+    # Re-deliver some rows of each earlier increment in the next one, and one of its own rows.
+    redelivered = [chunks[0]] + [c + rng.sample(p, min(3, len(p))) + c[:1] for p, c in zip(chunks, chunks[1:])]
+    repeats = sum(r.k is not None for c in redelivered for r in c) - sum(r.k is not None for c in chunks for r in c)
+    out = tempfile.mkdtemp(prefix="tarmac-fold-")
+    failed = []
 
-    def build(stream):
-        keyed = stateful.encode(stream.where(F.col("k").isNotNull()), stateful.merged_kind())
-        return stateful.apply_stateful(keyed, stateful.patch_fold, stateful.FOLD_OUTPUT, stateful.FOLD_STATE)
+    def save(walked, batch_id):
+        walked.write.mode("overwrite").parquet(f"{out}/walked/batch_id={batch_id}")
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped for the test")
 
-    out = run_increments(spark, merged.schema, redelivered, build, "append")
-    rows = stateful.emitted_rows(out)
+    state = folds.KeyedState(f"{out}/state", buckets=3, whole_every=whole_every)
+    run_increments(spark, merged.schema, redelivered, stream_fold(state, f"{out}/skipped", save))
+    assert failed
+    walked = spark.read.parquet(f"{out}/walked")
     cols = ["seq", "k", "deleted", *model.FIELDS]
-    assert as_rows([r.asDict() for r in rows.collect()], cols) == as_rows(model.history(flights, orders), cols)
-    outcomes = {r.seq: r.outcome for r in stateful.outcomes(out).collect()}
+    got = folded_log(walked, fields=model.FIELDS)
+    assert as_rows([r.asDict() for r in got.collect()], cols) == as_rows(model.history(flights, orders), cols)
+    outcomes = {r.seq: r.outcome for r in walked.where(F.col("outcome") != RECORD).collect()}
     _, want = model.fold(flights, orders)
     assert outcomes == {s: v for s, v in want.items() if not v.startswith("rejected") and v != "no_key"}
-    skipped = stateful.skips(out).agg(F.sum("skipped")).first()[0] or 0
-    assert skipped == repeats
+    assert spark.read.parquet(f"{out}/skipped").agg(F.sum("skipped")).first()[0] == repeats
 
 
-def test_stream_cdc_equals_batch(spark):
-    rng = random.Random(21)
-    flights, orders = random_logs(rng, 30, 60, keys=3)
-    f, o = frames(spark, flights, orders)
-    history = ws.flight_history(f, o)
+def test_feed_of_each_batch_equals_feed_of_whole_history(spark):
+    flights, orders = random_logs(random.Random(21), 30, 60, keys=3)
+    history = ws.flight_history(*frames(spark, flights, orders))
+    state = folds.KeyedState(tempfile.mkdtemp(prefix="tarmac-feed-"), buckets=2, whole_every=2)
     chunks = increments(history, 20)
-
-    def build(stream):
-        return stateful.apply_stateful(stateful.encode(stream, stateful.history_kind()), stateful.cdc_fold,
-                                       stateful.CDC_OUTPUT, stateful.CDC_STATE)
-
-    out = run_increments(spark, history.schema, chunks + [chunks[0]], build, "append")
-    got = {r.seq: (r.k, r.op, list(r.changed)) for r in out.where("op != 'skipped'").collect()}
-    want = {r.seq: (r.k, r.op, list(r.changed)) for r in rs.flight_cdc_feed(history).collect()}
-    assert got == want
-    assert out.where("op = 'skipped'").agg(F.sum("skipped")).first()[0] == len(chunks[0])
+    got = []
+    for i, chunk in enumerate([*chunks, chunks[0]]):
+        batch = spark.createDataFrame(chunk, history.schema)
+        before = state.before(i, batch)
+        rows = folds.placed(batch, before)
+        got += folds.change_feed(rows, before).collect()
+        state.save(i, folds.newest_per_key(rows.where("not late"), "k", "seq", HISTORY_COLUMNS))
+    want = rs.flight_cdc_feed(history).collect()
+    assert sorted(got, key=lambda r: r.seq) == sorted(want, key=lambda r: r.seq)
