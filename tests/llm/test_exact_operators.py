@@ -12,7 +12,7 @@ from tarmac.llm import jaccard, jobs
 from tarmac.llm.jaccard import near_duplicates
 from tarmac.llm.mixing import mix_sources, repeat_copies, word_count
 from tarmac.llm.preferences import format_preferences
-from tarmac.llm.repetition import repetition_rules
+from tarmac.llm.repetition import MAX_LINE_SHARE, MAX_NGRAM_SHARE, repetition_rules
 from tarmac.llm.sitelines import drop_site_lines
 
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -120,6 +120,40 @@ def test_repetition_counts(docs):
     assert rows.where("base_failed and kept").count() == 0
 
 
+def test_repetition_verdict_equals_a_plain_loop(spark):
+    rng, texts = random.Random(12), []
+    for _ in range(400):
+        words = [f"é{rng.randrange(10 ** rng.randrange(1, 9))}" for _ in range(rng.randrange(15, 90))]
+        for _ in range(rng.randrange(4)):  # say a phrase again, often on a line of its own
+            at, n, to = rng.randrange(len(words)), rng.randrange(4, 14), rng.randrange(len(words))
+            mark = rng.choice([[], ["\n"]])
+            words[to:to] = mark + words[at : at + n] + mark
+        texts.append(" ".join(words).replace(" \n ", "\n"))
+    out = {r.doc_id: r for r in repetition_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    verdicts = Counter()
+    for key, text in enumerate(texts):
+        words, seen, lines = re.findall(SPACED, text), set(), 0
+        total = sum(map(len, words))
+        for line in text.split("\n"):
+            own = re.findall(SPACED, line)
+            lines += sum(map(len, own)) if line in seen else 0
+            seen.add(line)
+        kept = not out[key].base_failed and lines / total <= MAX_LINE_SHARE
+        assert out[key].dup_line_share == lines / total
+        for n, most in MAX_NGRAM_SHARE.items():
+            grams, again = set(), set()
+            for j in range(len(words) - n + 1):
+                if (gram := tuple(words[j : j + n])) in grams:
+                    again.update(range(j, j + n))
+                grams.add(gram)
+            share = sum(len(words[j]) for j in again) / total
+            assert out[key].dup_ngram_shares[f"n{n}"] == share
+            kept &= share <= most
+        assert out[key].kept == kept
+        verdicts[out[key].base_failed, kept] += 1
+    assert min(verdicts[True, False], verdicts[False, False], verdicts[False, True]) > 10
+
+
 def test_source_mix(docs):
     sized = docs.withColumn("size", word_count(F.col("text")))
     mixed = mix_sources(sized, "size")
