@@ -9,11 +9,12 @@ overwrites its own folders, so a retried batch does no harm.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tarmac.operators.changelog import newest_per_key
 from tarmac.operators.patch import APPLIED, DELETE_ON_CONTACT, RECORD, patch_walk
 from tarmac.plans import read_side as rs
 from tarmac.plans.schema import FIELDS, HISTORY_COLUMNS, HISTORY_SCHEMA, IMMUTABLE, reserved_flight
@@ -23,43 +24,51 @@ EARLIER = "earlier"
 
 
 class KeyedState:
-    """Per key: its last position, and the record in force there.
+    """Per key: its last position ``seq``, and the record in force there.
 
-    ``deleted`` is null for a key that has met orders but no record yet.  A batch
+    In the state of the patch fold, ``deleted`` is null for a key that has met orders but
+    no record yet.  ``within`` names columns that tell several records of a key apart.  A batch
     saves the keys it met, in folders by key bucket, so that a batch of few keys
     opens few of them.  Every ``whole_every``-th batch saves all keys, and later
     ones read nothing older; folders before it can be removed at any time.
     """
 
-    def __init__(self, path: str, buckets: int = 16, whole_every: int = 10):
+    def __init__(self, path: str, schema: StructType = HISTORY_SCHEMA, key: str = "k", within: Sequence[str] = (),
+                 buckets: int = 16, whole_every: int = 10):
         self.path = path
+        self.schema = schema
+        self.key = key
+        self.within = list(within)
         self.buckets = buckets
         self.whole_every = whole_every
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("k"), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
     def _saved(self, like: DataFrame, batch_id: int) -> DataFrame:
         """All rows that the state of ``batch_id`` rests on, several per key."""
         spark = like.sparkSession
-        schema = StructType([*HISTORY_SCHEMA.fields, StructField("bucket", IntegerType())])
+        schema = StructType([*self.schema.fields, StructField("bucket", IntegerType())])
         whole = max(0, (batch_id - 1) // self.whole_every * self.whole_every)
         folders = [f"{self.path}/batch_id={i}" for i in range(whole, batch_id)]
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
+    def _newest(self, saved: DataFrame) -> DataFrame:
+        rest = [c for c in self.schema.names if c not in (self.key, *self.within)]
+        newest = saved.groupBy(self.key, *self.within).agg(F.max_by(F.struct(*rest), "seq").alias("r"))
+        return newest.select(self.key, *self.within, "r.*").select(*self.schema.names)
+
     def before(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The state that a batch with these rows starts from; keys new to the fold have none."""
         touched = [r.bucket for r in rows.select(self._bucket().alias("bucket")).distinct().collect()]
         saved = self._saved(rows, batch_id).where(F.col("bucket").isin(touched))
-        known = saved.join(rows.select("k").distinct(), "k", "left_semi")
-        return newest_per_key(known, "k", "seq", HISTORY_COLUMNS).select(*HISTORY_COLUMNS)
+        return self._newest(saved.join(rows.select(self.key).distinct(), self.key, "left_semi"))
 
     def save(self, batch_id: int, reached: DataFrame) -> None:
         """Save what the keys of a batch have come to."""
         if batch_id and batch_id % self.whole_every == 0:
-            everything = self._saved(reached, batch_id).select(*HISTORY_COLUMNS).unionByName(reached)
-            reached = newest_per_key(everything, "k", "seq", HISTORY_COLUMNS)
-        placed = reached.select(*HISTORY_COLUMNS, self._bucket().alias("bucket")).hint("rebalance", F.col("bucket"))
+            reached = self._newest(self._saved(reached, batch_id).select(*self.schema.names).unionByName(reached))
+        placed = reached.select(*self.schema.names, self._bucket().alias("bucket")).hint("rebalance", F.col("bucket"))
         placed.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/batch_id={batch_id}")
 
 

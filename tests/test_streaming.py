@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 import model
 from test_fold_model import as_rows, frames, random_logs
+from tarmac.operators.changelog import newest_per_key
+from tarmac.operators.patch import RECORD, folded_log
 from tarmac.plans import read_side as rs
 from tarmac.plans import write_side as ws
 from tarmac.plans.schema import HISTORY_COLUMNS
+from tarmac.sources.logs import read_log_stream
 from tarmac.streaming import folds
 from tarmac.streaming.jobs import stream_fold
-from tarmac.operators.patch import RECORD, folded_log
-from tarmac.sources.logs import read_log_stream
 from tarmac.streaming.replay import run_available
 
 
@@ -84,6 +85,6 @@ def test_feed_of_each_batch_equals_feed_of_whole_history(spark):
         before = state.before(i, batch)
         rows = folds.placed(batch, before)
         got += folds.change_feed(rows, before).collect()
-        state.save(i, folds.newest_per_key(rows.where("not late"), "k", "seq", HISTORY_COLUMNS))
+        state.save(i, newest_per_key(rows.where("not late"), "k", "seq", HISTORY_COLUMNS))
     want = rs.flight_cdc_feed(history).collect()
     assert sorted(got, key=lambda r: r.seq) == sorted(want, key=lambda r: r.seq)
