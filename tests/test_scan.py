@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import scan
 from tarmac.operators.scan import keyed_scan
 
 
@@ -59,3 +60,13 @@ def test_sums_and_ties_match_naive_loop(spark, split_rows):
         want[n] = (before.get(k), totals.get(k))
         before[k] = n
     assert {r.n: (r.prev, r.total) for r in got} == want
+
+
+@pytest.mark.parametrize("split_rows", [40, 1_000_000])
+def test_a_longer_log_gets_more_tasks_not_larger_ones(spark, monkeypatch, split_rows):
+    monkeypatch.setattr(scan, "TASK_ROWS", 50, raising=False)
+    log = spark.range(4000).select((F.col("id") % 400).alias("k"), F.col("id").alias("seq"))
+    hot = log.where("seq < 400").select(F.lit(-1).alias("k"), "seq") if split_rows == 40 else log.limit(0)
+    seen = keyed_scan(log.union(hot), "k", "seq", {}, {"before": F.col("seq")}, split_rows=split_rows)
+    tasks = seen.groupBy(F.spark_partition_id()).count().collect()
+    assert max(t["count"] for t in tasks) < 400
