@@ -105,12 +105,15 @@ def pair_history(
     suffixes: Sequence[str] | None = None,
     epoch_columns: Sequence[str] = (),
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    fresh: str | None = None,
 ) -> DataFrame:
     """Replay of ``pair_latest``: after every fed row of a group that has every
     side, the pair as computed from the rows fed so far, with the fed row's
     ``seq``.  The last row per group equals the group's ``pair_latest`` row.
 
-    A running scan per group, split for hot groups by ``keyed_scan``.
+    A running scan per group, split for hot groups by ``keyed_scan``.  ``fresh`` names a
+    boolean column that is false on rows which only stand for what came earlier: they
+    count, first where positions are equal, but give no row.  Copies of a fresh row then count once.
     """
     suffixes = list(suffixes or [f"_{s}" for s in sides])
     fed = rows.where(F.col(by).isNotNull() & F.col(side_col).isin(list(sides)))
@@ -120,7 +123,10 @@ def pair_history(
         inclusive[f"__has{suf}"] = F.when(cond, F.col(seq))
         for c in columns:
             inclusive[f"__v{suf}_{c}"] = F.when(cond & F.col(c).isNotNull(), F.col(c))
-    scanned = keyed_scan(fed.select(by, seq, side_col, *columns), by, seq, inclusive, split_rows=split_rows)
+    ties = [fresh] if fresh else []
+    scanned = keyed_scan(fed.select(by, seq, side_col, *columns, *ties), by, seq, inclusive, ties=ties, split_rows=split_rows, dedupe=bool(fresh))
+    if fresh:
+        scanned = scanned.where(fresh)
     both = F.lit(True)
     for suf in suffixes:
         both = both & F.col(f"__has{suf}").isNotNull()

@@ -4,7 +4,8 @@ of its batch form."""
 import pytest
 
 from compare import diff, normalize, spark_rows
-from conftest import scale_dir
+from builders import scale_dir
+from tarmac.operators.views import pair_history
 from tarmac.plans import jobs
 from tarmac.streaming import jobs as stream_jobs
 
@@ -37,3 +38,10 @@ def test_every_turnaround_change_is_emitted_however_the_log_is_cut(spark, monkey
     changes = stream_jobs.stream_turnaround_changes(spark, folder).drop("batch_id")
     want = jobs.turnaround_change_history(spark, folder).select(changes.columns)
     assert not diff(normalize(spark_rows(changes)[1]), normalize(spark_rows(want)[1]))
+
+
+def test_sides_from_earlier_batches_count_but_give_no_change(spark):
+    rows = [(7, 3, "L", "a", False), (7, 5, "S", "b", True), (7, 5, "S", "b", True), (7, 6, "L", None, True), (8, 4, "L", "c", False)]
+    fed = spark.createDataFrame(rows, "KKN long, seq long, LSK string, FLA string, fresh boolean")
+    changes = pair_history(fed, "KKN", "LSK", ["L", "S"], ["FLA"], fresh="fresh").select("seq", "FLA_L", "FLA_S")
+    assert sorted(tuple(r) for r in changes.collect()) == [(5, "a", "b"), (6, "a", "b")]
