@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,14 +5,6 @@ import pytest
 from tarmac.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
