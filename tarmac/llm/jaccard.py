@@ -31,6 +31,8 @@ BINS = 1 << 20
 _SLICE = 1 << 14
 #: Bits that pick out the texts whose sets are compared, before anything is sent to other tasks.
 _BITS = 1 << 24
+#: Bits of the sketch that tells most dissimilar sets apart without their shingles; a multiple of 64.
+SKETCH = 512
 #: Where no more classes than this meet, they are compared with each other from the start.
 CROWD = 50
 #: Classes that a crowd is compared with in one round.
@@ -103,22 +105,29 @@ def _fingerprint(own: np.ndarray) -> tuple[int, int]:
             int(mix(own * np.uint64(0x9E3779B97F4A7C15) + np.uint64(1)).sum(dtype=np.uint64).view(np.int64)))
 
 
+def _sketch(own: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles fall on each of ``SKETCH`` bits. A shingle that only one of two sets has changes one bit at most."""
+    return np.packbits(np.bincount((mix(own) % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).view(np.int64)
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, ranks) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in runs(batch.column(0), NOT_SPACE):
-            sizes, prints, prefixes = [], [], []
+            sizes, prints, prefixes, sketches = [], [], [], []
             for own in _ordered_sets(run, size, ranks.value):
                 n = len(own)
                 sizes.append(n)
                 prints.append(_fingerprint(own))
+                sketches.append(_sketch(own))
                 prefixes.append(own[: n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
             prints = np.array(prints, np.int64).reshape(-1, 2)
             rest = [c.slice(run.first_doc, run.docs) for c in batch.columns[1:]]
             yield pa.RecordBatch.from_arrays(
                 [*rest, pa.array(sizes, pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                ["id", "row", "n", "f1", "f2", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
+                 pa.ListArray.from_arrays(pa.array(np.arange(run.docs + 1, dtype=np.int32) * (SKETCH // 64)), pa.array(np.concatenate(sketches)))],
+                ["id", "row", "n", "f1", "f2", "prefix", "sketch"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int, ranks, wanted) -> Iterator[pa.RecordBatch]:
@@ -172,9 +181,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = saved(docs.select(text.alias("text"), F.col(f"`{id_col}`").alias("id"), row.alias("row")).transform(small_batches).mapInArrow(
         partial(_prefixes, size=size, percent=percent, ranks=ranks),
-        f"id {kind}, row long, n long, f1 long, f2 long, prefix array<long>"), "shingle-prefixes")
+        f"id {kind}, row long, n long, f1 long, f2 long, prefix array<long>, sketch array<long>"), "shingle-prefixes")
     classes = saved(sets.where("n > 0").groupBy("n", "f1", "f2").agg(
-        F.min("id").alias("id"), F.min("row").alias("row"), F.first("prefix").alias("prefix")).withColumns(
+        F.min("id").alias("id"), F.min("row").alias("row"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")).withColumns(
         {"node": F.monotonically_increasing_id(), "set_group": F.xxhash64("n", "prefix")}), "shingle-classes")
 
     def whole(nodes: DataFrame) -> DataFrame:
@@ -185,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             partial(_sets, size=size, ranks=ranks, wanted=wanted), "row long, f1 long, f2 long, shingles binary")
         return saved(found.join(named, ["row", "f1", "f2"]).select("node", "shingles").dropDuplicates(["node"]), "shingle-sets")
 
-    roots = concluded(lambda: connected(_links(saved(_meetings(classes), "shingle-meetings"), whole, percent), "a", "b").toDF("node", "root"), "components")
+    roots = concluded(lambda: connected(_links(saved(_meetings(classes), "shingle-meetings"), classes.select("node", "sketch"), whole, percent), "a", "b").toDF("node", "root"), "components")
 
     reached = classes.select("n", "f1", "f2", "id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = reached.groupBy("root").agg(F.min("id").alias("component_id"))
@@ -226,7 +235,13 @@ def _promising(a: Column, b: Column, shared: Column, percent: int) -> Column:
     return (shared + F.greatest(left(a), left(b))) * (100 + percent) >= (a + b) * percent
 
 
-def _links(meetings: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _alike(a: Column, b: Column, x: Column, y: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with sketches ``x`` and ``y`` can be similar enough: these differ in no more bits than the sets in shingles."""
+    apart = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(SKETCH // 64)), F.lit(0))
+    return apart * (100 + percent) <= (a + b) * (100 - percent)
+
+
+def _links(meetings: DataFrame, sketches: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes that are similar enough: all that components need."""
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -251,16 +266,14 @@ def _links(meetings: DataFrame, whole: Callable[[DataFrame], DataFrame], percent
     quiet = quiet.where(_promising(F.col("na"), F.col("nb"), F.col("shared") + more, percent)).select("a", "b")
 
     # In a crowd, only classes of different components are, each pair at the first place it has in common.
-    busy = crowd.groupBy("node", "n").agg(F.collect_list("place").alias("places")).join(roots, "node")
-    each = busy.select("node", "n", "root", "places", F.explode("places").alias("place"))
+    # Pairs that also meet where few do are among those above, so the common places here are all that matter.
+    busy = crowd.groupBy("node", "n").agg(F.collect_list("place").alias("places")).join(roots, "node").join(sketches, "node")
+    each = busy.select("node", "n", "root", "sketch", "places", F.explode("places").alias("place"))
     x, y = (each.toDF(*(f"{side}_{c}" for c in each.columns)) for side in "xy")
     common = F.array_intersect("x_places", "y_places")
-    quietly = few.join(busy.select("node"), "node", "left_semi").groupBy("node").agg(F.count("*").alias("few"))
-    for side in "x", "y":
-        x, y = (d.join(quietly.toDF(f"{side}_node", f"{side}_few"), f"{side}_node", "left") if f"{side}_node" in d.columns else d for d in (x, y))
-    unseen = F.least(F.coalesce("x_few", F.lit(0)), F.coalesce("y_few", F.lit(0)))
     met = x.join(y, (F.col("x_place") == F.col("y_place")) & (F.col("x_root") < F.col("y_root")) & _comparable(F.col("x_n"), F.col("y_n"), percent)
-                 & _promising(F.col("x_n"), F.col("y_n"), F.size(common) + unseen, percent) & (F.array_min(common) == F.col("x_place")))
+                 & _alike(F.col("x_n"), F.col("y_n"), F.col("x_sketch"), F.col("y_sketch"), percent)
+                 & _promising(F.col("x_n"), F.col("y_n"), F.size(common), percent) & (F.array_min(common) == F.col("x_place")))
     last = linked(quiet.union(met.select(F.least("x_node", "y_node"), F.greatest("x_node", "y_node"))).distinct())
     return last if found is None else last.union(found)
 

@@ -77,6 +77,26 @@ def test_near_duplicates(docs, monkeypatch, size, percent, crowd):
     assert Counter(map(tuple, near_duplicates(docs, size=size, percent=percent).collect())) == similar_groups(rows, size, percent)
 
 
+def test_texts_with_a_common_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Invented texts: all share a passage, pairs of them also an ending. Only such pairs are linked."""
+    compared = []
+    passage = " ".join(f"w{j}" for j in range(130))
+    texts = [" ".join([passage, *(f"end{k // 2}x{j}" for j in range(16)), f"own{k}"]) for k in range(150)]
+    plain = jaccard.saved
+
+    def counted(df, name):
+        out = plain(df, name)
+        if name == "compared-pairs":
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(jaccard, "saved", counted)
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4, percent=85).collect()
+    assert Counter(map(tuple, found)) == similar_groups(rows, 4, 85)
+    assert sum(compared) < len(texts) * (len(texts) - 1) / 2 / 4  # a few for each text, not all pairs
+
+
 def test_benchmark_overlap(spark, docs):
     texts = [t for t in made_texts() if t]
     items = [(1, " ".join(texts[3].upper().split()[2:30])), (10, "one"), (2, "again, and AGAIN"), (3, None), (4, "never seen words"), (None, "no id here"), (5, texts[20])]
