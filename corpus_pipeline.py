@@ -40,9 +40,14 @@ def _named(docs: DataFrame) -> DataFrame:
                                             F.col("_metadata.row_index").alias("place")))
 
 
-def _without(named: DataFrame, find: Callable[[], DataFrame]) -> DataFrame:
-    """Documents whose ``_row`` is not among those that ``find`` gives. Saved first, so that a short list is sent to the documents, not they to it."""
-    return named.join(concluded(lambda: find().toDF("_row"), "dropped"), "_row", "left_anti")
+def _dropped(find: Callable[[], DataFrame]) -> DataFrame:
+    """The ``_row`` of documents to drop, as ``find`` gives them. Saved first, so that a short list can be sent to the documents, not they to it."""
+    return concluded(lambda: find().toDF("_row"), "dropped")
+
+
+def _growing(rows: DataFrame) -> DataFrame:
+    """``rows`` of a list that grows with the documents. It meets them in a shuffle, at any size, and is never collected to be sent to every task."""
+    return rows.hint("merge")
 
 
 @_any_columns
@@ -61,24 +66,25 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates keep one row: that with the smallest id, if any has one."""
     named = _named(docs)
-    return _without(named, lambda: near_duplicates(named, "_row", size=5, percent=80).where("_row != component_id").select("_row"))
+    copies = _dropped(lambda: near_duplicates(named, "_row", size=5, percent=80).where("_row != component_id").select("_row"))
+    return named.join(_growing(copies), "_row", "left_anti")
 
 
 @_any_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that largely repeat benchmark items."""
     named = _named(docs)
-    return _without(named, lambda: benchmark_overlap(named, read(spark, folder, "benchmark"), "_row").where("contaminated").select("id"))
+    return named.join(_dropped(lambda: benchmark_overlap(named, read(spark, folder, "benchmark"), "_row").where("contaminated").select("id")), "_row", "left_anti")
 
 
 @_any_columns
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for; a row per copy."""
-    # The mix sorts sizes alone; texts move once at most, to meet their number of copies.
+    # The mix sorts sizes alone; texts move once, to meet their number of copies.
     named = _named(docs)
     sizes = lambda: saved(named.select("_row", word_count(F.col("text")).alias("_words"), "source"), "sizes")
     taken = concluded(lambda: mix_sources(sizes(), "_words", "_row").where("copies > 0").select("_row", "copies"), "copies")
-    return repeat_copies(named.join(taken, "_row"))
+    return repeat_copies(named.join(_growing(taken), "_row"))
 
 
 STAGES = [

@@ -20,6 +20,19 @@ def test_rows_are_dropped_one_by_one(spark, tmp_path):
     assert clean == Counter(r for r in rows if "bench" not in (r[1] or ""))
 
 
+def test_lists_that_grow_with_the_documents_are_not_sent_to_every_task(spark, tmp_path, capsys):
+    # Made-up texts, each twice.
+    spark.createDataFrame([(k, f"text {k // 2}", "s") for k in range(20)], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for stage, rows in (corpus_pipeline.keep_one_of_each, 10), (corpus_pipeline.mix, 30):
+        done = stage(spark, docs, str(tmp_path))
+        capsys.readouterr()
+        done.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert abs(done.count() - rows) <= 1
+
+
 def test_every_column_passes_through_a_whole_run(spark, tmp_path):
     # Made-up pages of one site: a footer on all, one page in three copies, and columns whose names the stages might use.
     words = lambda k: "\n".join(" ".join(f"word{(k * 131 + 17 * i * j) % 997} and then some" for i in range(1, 5)) + "." for j in range(1, 6))
